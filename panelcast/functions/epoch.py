@@ -29,4 +29,4 @@ def epoch_ms_to_date(ms: Column) -> Column:
 
 def year_month_text(d: Column) -> Column:
     """``yyyyMM`` text of a date."""
-    return F.format_string("%04d%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d%02d", F.year(d), F.month(d)))

@@ -24,10 +24,22 @@ from panelcast.sources.tenants import TenantList, tenant_lists
 COUNTS_SCHEMA = "order_date date, sku string, count bigint"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream new Parquet files of the order-line table (a folder, possibly month-partitioned, or one file)."""
     reader = spark.readStream.schema(INTEGRATED_ORDERS_ITEM)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, source):
+        # A single-file table: a one-file glob keeps the file source from
+        # treating the file itself as the base folder of its partitions.
+        source = source[:-1] + "[" + source[-1] + "]"
     return reader.parquet(source)
 
 
