@@ -20,7 +20,8 @@ from panelcast.models import grouped, linear, mean
 from panelcast.operators import catalog as cat
 from panelcast.operators import tasks as T
 from panelcast.operators.fingerprint import dataset_fingerprint
-from panelcast.plans.preparation import prepare_dataset, prepared_frame
+from panelcast.plans.catalog import SELECT_SERIES_SQL
+from panelcast.plans.preparation import PREPARED_DATASET_SQL, prepare_dataset, prepared_frame
 from panelcast.schemas import LABEL, RUN_HISTORY
 from panelcast.session import cut_lineage, new_work_dir
 from panelcast.sources.files import path_exists
@@ -396,3 +397,101 @@ def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EX
         "run_id", *FIT_KEY, "family", "status", "features", "intercept", "coefficients",
         F.length("payload").alias("payload_bytes"), "payload",
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements used in tests
+
+_FEATURE_LIST = "promotion_target_day, promotion_day_type, discount_rate, sellout, year, month, week, day, weekday"
+_USABLE = (
+    "sellout_raw IS NOT NULL AND NOT isnan(sellout_raw) AND promotion_target_day IS NOT NULL "
+    "AND promotion_day_type IS NOT NULL AND discount_rate IS NOT NULL AND NOT isnan(discount_rate) "
+    "AND sellout IS NOT NULL AND NOT isnan(sellout) AND year IS NOT NULL AND month IS NOT NULL "
+    "AND week IS NOT NULL AND day IS NOT NULL AND weekday IS NOT NULL"
+)
+
+# Backtest tasks: one per window element and model element of each selected row.
+EXPAND_TASKS_SQL = f"""
+WITH sel AS ({SELECT_SERIES_SQL}),
+w AS (SELECT *, unnest(range(len(validation_windows))) AS wi FROM sel),
+m AS (SELECT *, unnest(range(len(model_type))) AS mi FROM w)
+SELECT customer_id, store_id, sku,
+       struct_extract(validation_windows[wi + 1], 'start') AS window_start,
+       struct_extract(validation_windows[wi + 1], 'end') AS window_end,
+       CAST(wi AS INTEGER) AS window_no, model_type[mi + 1] AS model_type, CAST(mi AS INTEGER) AS model_no
+FROM m
+"""
+
+# Tasks per model type with the family that runs them.
+DISPATCH_TASK_COUNTS_SQL = f"""
+SELECT model_type,
+  CASE model_type WHEN 'linear_regression' THEN 'linear' WHEN 'random_forest' THEN 'forest'
+                  WHEN 'prophet_test' THEN 'trend_seasonal' ELSE 'custom' END AS family,
+  count(*) AS n_tasks
+FROM ({EXPAND_TASKS_SQL}) GROUP BY model_type
+"""
+
+# Expanding-window train and validation rows of every selected series and window.
+BACKTEST_SPLIT_SQL = f"""
+WITH sel AS ({SELECT_SERIES_SQL}),
+win AS (
+  SELECT DISTINCT customer_id, store_id, sku, struct_extract(w, 'start') AS window_start, struct_extract(w, 'end') AS window_end
+  FROM (SELECT customer_id, store_id, sku, unnest(validation_windows) AS w FROM sel)
+), p AS ({PREPARED_DATASET_SQL})
+SELECT win.customer_id, win.store_id, win.sku, win.window_start, win.window_end,
+       CASE WHEN p.forecast_dt < win.window_start THEN 'train' ELSE 'validation' END AS split,
+       p.forecast_dt, p.promotion_target_day, p.promotion_day_type, p.discount_rate, p.sellout,
+       p.year, p.month, p.week, p.day, p.weekday, p.sellout_raw
+FROM p JOIN win ON p.customer_id = win.customer_id AND p.store_id = win.store_id AND p.sku = win.sku
+WHERE p.forecast_dt < win.window_start OR (p.forecast_dt >= win.window_start AND p.forecast_dt < win.window_end)
+"""
+
+# Observed date bounds and sizes of each train and validation set.
+SPLIT_BOUNDS_SQL = f"""
+SELECT customer_id, store_id, sku, window_start, window_end,
+  min(forecast_dt) FILTER (WHERE split = 'train') AS train_start_dt,
+  max(forecast_dt) FILTER (WHERE split = 'train') AS train_end_dt,
+  min(forecast_dt) FILTER (WHERE split = 'validation') AS test_start_dt,
+  max(forecast_dt) FILTER (WHERE split = 'validation') AS test_end_dt,
+  count(*) FILTER (WHERE split = 'train') AS n_train,
+  count(*) FILTER (WHERE split = 'validation') AS n_val
+FROM ({BACKTEST_SPLIT_SQL}) GROUP BY ALL
+"""
+
+# Usable row counts per task.
+TASK_READINESS_SQL = f"""
+WITH c AS (
+  SELECT customer_id, store_id, sku, window_start, window_end,
+    count(*) FILTER (WHERE split = 'train' AND {_USABLE}) AS n_train,
+    count(*) FILTER (WHERE split = 'validation' AND {_USABLE}) AS n_val,
+    count(*) FILTER (WHERE NOT ({_USABLE})) AS n_dropped
+  FROM ({BACKTEST_SPLIT_SQL}) GROUP BY ALL
+)
+SELECT t.*, coalesce(c.n_train, 0) AS n_train, coalesce(c.n_val, 0) AS n_val, coalesce(c.n_dropped, 0) AS n_dropped,
+       coalesce(c.n_train, 0) > 0 AND coalesce(c.n_val, 0) > 0 AS ready
+FROM ({EXPAND_TASKS_SQL}) t LEFT JOIN c
+  ON t.customer_id = c.customer_id AND t.store_id = c.store_id AND t.sku = c.sku
+ AND t.window_start IS NOT DISTINCT FROM c.window_start AND t.window_end IS NOT DISTINCT FROM c.window_end
+"""
+
+_TRAIN_MEANS = f"""
+SELECT customer_id, store_id, sku, window_start, window_end, avg(sellout_raw) AS yhat
+FROM ({BACKTEST_SPLIT_SQL}) WHERE split = 'train' AND {_USABLE} GROUP BY ALL
+"""
+
+# Constant mean forecast scored per series and window.
+BACKTEST_MEAN_BASELINE_SQL = f"""
+SELECT s.customer_id, s.store_id, s.sku, s.window_start, s.window_end, m.yhat, count(*) AS n_val,
+  avg((s.sellout_raw - m.yhat) ^ 2) AS mse,
+  100 * avg(CASE WHEN s.sellout_raw <> 0 THEN abs(s.sellout_raw - m.yhat) / abs(s.sellout_raw)
+                 WHEN m.yhat <> 0 THEN 'inf'::DOUBLE END) AS mape
+FROM ({BACKTEST_SPLIT_SQL}) s JOIN ({_TRAIN_MEANS}) m USING (customer_id, store_id, sku, window_start, window_end)
+WHERE s.split = 'validation' AND {_USABLE.replace("sellout_raw", "s.sellout_raw")}
+GROUP BY s.customer_id, s.store_id, s.sku, s.window_start, s.window_end, m.yhat
+"""
+
+# Every validation row beside the mean of the usable training labels.
+BASELINE_PREDICTIONS_SQL = f"""
+SELECT s.customer_id, s.store_id, s.sku, s.window_start, s.window_end, s.forecast_dt, s.sellout_raw AS y, m.yhat
+FROM ({BACKTEST_SPLIT_SQL}) s JOIN ({_TRAIN_MEANS}) m USING (customer_id, store_id, sku, window_start, window_end)
+WHERE s.split = 'validation'
+"""

@@ -85,3 +85,32 @@ SELECT c.customer_id, c.store_id, c.sku, c.model_type, s.validation_windows
 FROM model_catalog c JOIN selection s ON c.customer_id = s.customer_id AND c.store_id = s.store_id
 WHERE coalesce(s."all", false) OR coalesce(list_contains(s.sku_list, c.sku), false)
 """
+
+# Problems found in the hand-written selection.
+SELECTION_VALIDATION_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS sel_id FROM selection),
+pairs AS (SELECT DISTINCT customer_id, store_id FROM model_catalog)
+SELECT customer_id, store_id, 'empty_window' AS problem, NULL::VARCHAR AS sku,
+       struct_extract(w, 'start') AS window_start, struct_extract(w, 'end') AS window_end
+FROM (SELECT customer_id, store_id, unnest(validation_windows) AS w FROM s)
+WHERE NOT (struct_extract(w, 'end') > struct_extract(w, 'start'))
+UNION ALL
+SELECT customer_id, store_id, 'no_windows', NULL, NULL, NULL FROM s WHERE len(validation_windows) = 0
+UNION ALL
+SELECT customer_id, store_id, 'unknown_pair', NULL, NULL, NULL FROM s
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.customer_id = s.customer_id AND p.store_id = s.store_id)
+UNION ALL
+SELECT customer_id, store_id, 'no_skus', NULL, NULL, NULL FROM s
+WHERE NOT coalesce("all", false) AND (sku_list IS NULL OR len(sku_list) = 0)
+UNION ALL
+SELECT customer_id, store_id, 'unknown_sku', sku, NULL, NULL FROM (
+  SELECT DISTINCT sel_id, customer_id, store_id, sku FROM (
+    SELECT sel_id, customer_id, store_id, unnest(sku_list) AS sku FROM s WHERE NOT coalesce("all", false))
+) l
+WHERE NOT EXISTS (SELECT 1 FROM model_catalog c WHERE c.customer_id = l.customer_id AND c.store_id = l.store_id AND c.sku = l.sku)
+"""
+
+# The catalog read back from JSON equals the catalog.
+CATALOG_ROUNDTRIP_SQL = """
+SELECT customer_id, store_id, sku, model_type, dat_preprocessing, custom_module_path FROM model_catalog
+"""

@@ -156,27 +156,58 @@ def dataset_snapshot_read(
     return files.read_dataset_version(spark, PREPARED, f"{out_dir}/snapshots", version, working_copy)
 
 
-# DuckDB SQL stating the prepared dataset over the source tables, used in tests.
-PREPARED_DATASET_SQL = """
+_PRICES = [
+    "max_price",
+    "today_price",
+    "discount_value_skudiscount",
+    "discount_rate_skudiscount",
+    "discount_value_alldiscount",
+    "gift_price",
+]
+
+
+def _nan_null(c: str, alias: str | None = None) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {alias or c.split('.')[-1]}"
+
+
+def _fill(v: str, t: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NOT NULL THEN {v} WHEN p_{t} IS NULL THEN NULL WHEN n_{t} IS NULL THEN pv_{t} "
+        f"ELSE pv_{t} + (nv_{t} - pv_{t}) * (pos - p_{t}) / (n_{t} - p_{t}) END AS {v}"
+    )
+
+
+def _same_day(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}" for k in ("sku", "store_id", "customer_id", "forecast_dt"))
+
+
+def prepared_dataset_sql(with_prices: bool = False) -> str:
+    """DuckDB SQL stating the prepared dataset (optionally with prices) over the source tables."""
+    tenant = "customer_id IN (SELECT customer_id FROM selection) AND store_id IN (SELECT store_id FROM selection)"
+    price_cte = price_join = price_cols = price_order = price_out = ""
+    if with_prices:
+        price_cte = f""", prices AS (
+  SELECT sku, customer_id, store_id, forecast_dt, {", ".join(_nan_null(c) for c in _PRICES)}
+  FROM sellout_raw WHERE {tenant}
+)"""
+        price_join = f" LEFT JOIN prices pr ON {_same_day('sp', 'pr')}"
+        price_cols = ", " + ", ".join(f"pr.{c}" for c in _PRICES)
+        price_order = ", " + ", ".join(f"{c} ASC NULLS LAST" for c in _PRICES)
+        price_out = ", " + ", ".join(_PRICES)
+    return f"""
 WITH spine AS (
   SELECT sku, store_id, customer_id, forecast_dt, promotion_target_day, promotion_day_type, discount_rate
-  FROM sellout_timeseries
-  WHERE customer_id IN (SELECT customer_id FROM selection) AND store_id IN (SELECT store_id FROM selection)
+  FROM sellout_timeseries WHERE {tenant}
 ), sales AS (
-  SELECT sku, store_id, customer_id, forecast_dt,
-         CASE WHEN isnan(sellout) THEN NULL ELSE sellout END AS sellout,
-         CASE WHEN isnan(sellout_raw) THEN NULL ELSE sellout_raw END AS sellout_raw
-  FROM sellout_derived
-  WHERE customer_id IN (SELECT customer_id FROM selection) AND store_id IN (SELECT store_id FROM selection)
-), j AS (
-  SELECT sp.*, sa.sellout, sa.sellout_raw
-  FROM spine sp LEFT JOIN sales sa
-    ON sp.sku IS NOT DISTINCT FROM sa.sku AND sp.store_id IS NOT DISTINCT FROM sa.store_id
-   AND sp.customer_id IS NOT DISTINCT FROM sa.customer_id AND sp.forecast_dt IS NOT DISTINCT FROM sa.forecast_dt
+  SELECT sku, store_id, customer_id, forecast_dt, {_nan_null("sellout")}, {_nan_null("sellout_raw")}
+  FROM sellout_derived WHERE {tenant}
+){price_cte}, j AS (
+  SELECT sp.*, sa.sellout, sa.sellout_raw{price_cols}
+  FROM spine sp LEFT JOIN sales sa ON {_same_day('sp', 'sa')}{price_join}
   WHERE sp.forecast_dt < DATE '2025-02-01'
 ), n AS (
   SELECT *, row_number() OVER (PARTITION BY sku, store_id, customer_id
-      ORDER BY forecast_dt, sellout_raw ASC NULLS LAST, sellout ASC NULLS LAST,
+      ORDER BY forecast_dt, sellout_raw ASC NULLS LAST, sellout ASC NULLS LAST{price_order},
                promotion_target_day ASC NULLS LAST, promotion_day_type ASC NULLS LAST, discount_rate ASC NULLS LAST) AS pos
   FROM j
 ), w AS (
@@ -194,16 +225,56 @@ WITH spine AS (
          b AS (PARTITION BY sku, store_id, customer_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 )
 SELECT sku, store_id, customer_id, forecast_dt, promotion_target_day, promotion_day_type, discount_rate,
-  CASE WHEN sellout IS NOT NULL THEN sellout WHEN p_s IS NULL THEN NULL WHEN n_s IS NULL THEN pv_s
-       ELSE pv_s + (nv_s - pv_s) * (pos - p_s) / (n_s - p_s) END AS sellout,
-  CASE WHEN sellout_raw IS NOT NULL THEN sellout_raw WHEN p_r IS NULL THEN NULL WHEN n_r IS NULL THEN pv_r
-       ELSE pv_r + (nv_r - pv_r) * (pos - p_r) / (n_r - p_r) END AS sellout_raw,
+  {_fill("sellout", "s")},
+  {_fill("sellout_raw", "r")},
   CAST(year(forecast_dt) AS INTEGER) AS year, CAST(month(forecast_dt) AS INTEGER) AS month,
   CAST(weekofyear(forecast_dt) AS INTEGER) AS week, CAST(day(forecast_dt) AS INTEGER) AS day,
-  CAST(isodow(forecast_dt) - 1 AS INTEGER) AS weekday
+  CAST(isodow(forecast_dt) - 1 AS INTEGER) AS weekday{price_out}
 FROM w
 """
 
+
+# The prepared dataset, and the same widened with daily prices.
+PREPARED_DATASET_SQL = prepared_dataset_sql()
+PREPARED_WITH_PRICES_SQL = prepared_dataset_sql(with_prices=True)
+
+# Sales filled by position per series, with the imputed-label flag.
+INTERPOLATED_SALES_SQL = """
+WITH j AS (
+  SELECT sku, store_id, customer_id, forecast_dt,
+         CASE WHEN isnan(sellout) THEN NULL ELSE sellout END AS sellout,
+         CASE WHEN isnan(sellout_raw) THEN NULL ELSE sellout_raw END AS sellout_raw
+  FROM sellout_derived WHERE forecast_dt IS NOT NULL
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY sku, store_id, customer_id
+      ORDER BY forecast_dt, sellout_raw ASC NULLS LAST, sellout ASC NULLS LAST) AS pos
+  FROM j
+), w AS (
+  SELECT *,
+    max(CASE WHEN sellout IS NOT NULL THEN pos END) OVER f AS p_s,
+    last_value(sellout IGNORE NULLS) OVER f AS pv_s,
+    min(CASE WHEN sellout IS NOT NULL THEN pos END) OVER b AS n_s,
+    first_value(sellout IGNORE NULLS) OVER b AS nv_s,
+    max(CASE WHEN sellout_raw IS NOT NULL THEN pos END) OVER f AS p_r,
+    last_value(sellout_raw IGNORE NULLS) OVER f AS pv_r,
+    min(CASE WHEN sellout_raw IS NOT NULL THEN pos END) OVER b AS n_r,
+    first_value(sellout_raw IGNORE NULLS) OVER b AS nv_r
+  FROM n
+  WINDOW f AS (PARTITION BY sku, store_id, customer_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         b AS (PARTITION BY sku, store_id, customer_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT sku, store_id, customer_id, forecast_dt, s AS sellout, r AS sellout_raw,
+       (sellout_raw IS NULL AND r IS NOT NULL) AS sellout_raw_imputed
+FROM (
+  SELECT *,
+    CASE WHEN sellout IS NOT NULL THEN sellout WHEN p_s IS NULL THEN NULL WHEN n_s IS NULL THEN pv_s
+         ELSE pv_s + (nv_s - pv_s) * (pos - p_s) / (n_s - p_s) END AS s,
+    CASE WHEN sellout_raw IS NOT NULL THEN sellout_raw WHEN p_r IS NULL THEN NULL WHEN n_r IS NULL THEN pv_r
+         ELSE pv_r + (nv_r - pv_r) * (pos - p_r) / (n_r - p_r) END AS r
+  FROM w
+)
+"""
+
 # Calendar parts of each distinct spine day.
 CALENDAR_FEATURES_SQL = """
 SELECT forecast_dt, CAST(year(forecast_dt) AS INTEGER) AS year, CAST(month(forecast_dt) AS INTEGER) AS month,
