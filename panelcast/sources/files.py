@@ -33,11 +33,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, null_value: s
     return path
 
 
+# Marker that never stands for null in our exports: unquoted empty fields
+# already read as null, and a quoted ``""`` must stay an empty string.
+_NO_NULL_TEXT = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str | None = None) -> DataFrame:
-    """Read a CSV export back with declared types (no inference)."""
+    """Read a CSV export back with declared types (no inference).
+
+    Unquoted empty fields are null and quoted empty fields are empty text,
+    the way ``write_csv`` wrote them.
+    """
     reader = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
+    reader = reader.option("nullValue", null_value if null_value is not None else _NO_NULL_TEXT)
     return reader.csv(path)
 
 
