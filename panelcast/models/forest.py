@@ -67,6 +67,17 @@ class Forest:
         return cls(z["feature"], z["threshold"], z["left"], z["right"], z["value"], z["roots"])
 
 
+def _stable_order_by_child(o: np.ndarray, child: np.ndarray, n_children: int) -> np.ndarray:
+    """Stable reorder of entries by child index (0 .. n_children - 1), keeping value order.
+
+    Child indices fit 16 bits in all but huge tasks, where NumPy's stable
+    sort is a linear-time radix sort.
+    """
+    if n_children <= np.iinfo(np.uint16).max:
+        return o[np.argsort(child.astype(np.uint16), kind="stable")]
+    return o[np.argsort(child, kind="stable")]
+
+
 def fit_forest(
     X: np.ndarray,
     y: np.ndarray,
@@ -97,51 +108,71 @@ def fit_forest(
     node = tree_of.astype(np.int64)  # node of each entry
 
     # Per feature, entries sorted by (node, value): sort by value, then stably by tree.
+    xe = [np.ascontiguousarray(X[row_of, f]) for f in range(n_feat)]
+    wy_e = ys * wts
     orders = []
     for f in range(n_feat):
-        o = np.argsort(X[row_of, f], kind="stable")
+        o = np.argsort(xe[f], kind="stable")
         o = o[np.argsort(tree_of[o], kind="stable")]
         orders.append(o)
 
+    # Features constant over the task can never split.
+    split_features = [f for f in range(n_feat) if n and np.ptp(X[:, f]) > 0]
+
     depth = 0
     alive = np.ones(m, dtype=bool)  # entries whose node may still split
     while depth < max_depth and alive.any():
         best_gain = np.full(n_nodes, -np.inf)
         best_feat = np.full(n_nodes, -1, dtype=np.int64)
         best_thr = np.zeros(n_nodes)
+        # Every order lists the same entries grouped by node in ascending
+        # node order, so the node segments are shared by all features.
         for f in range(n_feat):
             o = orders[f]
-            o = o[alive[o]]
-            orders[f] = o
-            if len(o) < 2:
-                continue
-            nd = node[o]
-            xs = X[row_of[o], f]
+            orders[f] = o[alive[o]]
+        nd = node[orders[0]]
+        cnt = len(nd)
+        if cnt < 2:
+            break
+        start = np.empty(cnt, dtype=bool)
+        start[0] = True
+        np.not_equal(nd[1:], nd[:-1], out=start[1:])
+        starts = np.flatnonzero(start)
+        seg = np.cumsum(start) - 1
+        ends = np.r_[starts[1:], cnt] - 1
+        seg_nodes = nd[starts]
+        same_node_next = np.r_[~start[1:], False]
+        tot_w = np.add.reduceat(wts[orders[0]], starts)
+        tot_y = np.add.reduceat(wy_e[orders[0]], starts)
+        base = tot_y * tot_y / tot_w
+        tw = tot_w[seg]
+        ty = tot_y[seg]
+        for f in split_features:
+            o = orders[f]
+            xs = xe[f][o]
             ww = wts[o]
-            wy = ys[o] * ww
+            wy = wy_e[o]
             cw = np.cumsum(ww)
             cy = np.cumsum(wy)
-            start = np.r_[True, nd[1:] != nd[:-1]]
-            starts = np.flatnonzero(start)
-            seg = np.cumsum(start) - 1
-            lw = cw - (cw - ww)[starts][seg]
-            ly = cy - (cy - wy)[starts][seg]
-            ends = np.r_[starts[1:], len(o)] - 1
-            tw = lw[ends][seg]
-            ty = ly[ends][seg]
+            offset_w = (cw - ww)[starts][seg]
+            offset_y = (cy - wy)[starts][seg]
+            lw = cw - offset_w
+            ly = cy - offset_y
             rw = tw - lw
             ry = ty - ly
-            same_next = np.r_[(nd[1:] == nd[:-1]) & (xs[1:] > xs[:-1]), False]
-            ok = same_next & (lw >= min_samples_leaf) & (rw >= min_samples_leaf)
-            gain = np.full(len(o), -np.inf)
-            gain[ok] = ly[ok] ** 2 / lw[ok] + ry[ok] ** 2 / rw[ok] - ty[ok] ** 2 / tw[ok]
+            ok = same_node_next & np.r_[xs[1:] > xs[:-1], False] & (lw >= min_samples_leaf) & (rw >= min_samples_leaf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = ly * ly / lw + ry * ry / rw
+            gain[~ok] = -np.inf
             seg_max = np.maximum.reduceat(gain, starts)
-            hit = np.flatnonzero((gain == seg_max[seg]) & np.isfinite(gain))
+            hit = np.flatnonzero((gain == seg_max[seg]) & ok)
             if len(hit) == 0:
                 continue
-            first_seg, first_idx = np.unique(seg[hit], return_index=True)
-            pos = hit[first_idx]
-            nodes_hit = nd[starts[first_seg]]
+            # Entries are ordered by segment, so the first hit of each segment starts a new run.
+            hs = seg[hit]
+            first = np.r_[True, hs[1:] != hs[:-1]]
+            pos = hit[first]
+            nodes_hit = seg_nodes[hs[first]]
             g = gain[pos]
             better = g > best_gain[nodes_hit] + 1e-12 * np.abs(g)
             nb = nodes_hit[better]
@@ -149,9 +180,16 @@ def fit_forest(
             best_feat[nb] = f
             p = pos[better]
             best_thr[nb] = (xs[p] + xs[p + 1]) / 2.0
+        # Gains above are sum^2/count of both sides; subtracting the node's own
+        # term gives the reduction of squared error.
+        node_base = np.full(n_nodes, np.inf)
+        node_base[seg_nodes] = base
+        best_gain = best_gain - node_base
+        best_gain[~np.isfinite(best_gain)] = -np.inf
+        best_gain[best_gain <= 1e-12 * np.abs(node_base)] = -np.inf
 
         # Split nodes whose best gain is positive; pure or unsplittable nodes become leaves.
-        split_nodes = np.flatnonzero(np.isfinite(best_gain) & (best_gain > 0))
+        split_nodes = np.flatnonzero(np.isfinite(best_gain))
         if len(split_nodes) == 0:
             break
         k = len(split_nodes)
@@ -176,12 +214,16 @@ def fit_forest(
         moving = child_base[node] >= 0
         alive &= moving
         idx = np.flatnonzero(moving)
-        goes_left = X[row_of[idx], feat_all[node[idx]]] <= thr_all[node[idx]]
-        node[idx] = child_base[node[idx]] + np.where(goes_left, 0, 1)
+        nodes_idx = node[idx]
+        goes_left = X[row_of[idx], feat_all[nodes_idx]] <= thr_all[nodes_idx]
+        node[idx] = child_base[nodes_idx] + np.where(goes_left, 0, 1)
+        # Children are numbered in parent order, left before right, so a
+        # stable sort by child keeps every order grouped by node and by value.
+        lo = n_nodes - 2 * k
         for f in range(n_feat):
             o = orders[f]
             o = o[alive[o]]
-            orders[f] = o[np.argsort(node[o], kind="stable")]
+            orders[f] = _stable_order_by_child(o, node[o] - lo, 2 * k)
         depth += 1
 
     feature_a = np.concatenate(feature)

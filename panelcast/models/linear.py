@@ -95,10 +95,16 @@ def predict_expr(features: Sequence[str] = FEATURES) -> F.Column:
     return expr
 
 
-def fit_predict(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Fit on ``split == 'train'`` rows, predict the other rows; returns (predictions, models)."""
+def fit_predict(rows: DataFrame, key: Sequence[str], materialize=None) -> tuple[DataFrame, DataFrame]:
+    """Fit on ``split == 'train'`` rows, predict the other rows; returns (predictions, models).
+
+    ``materialize`` (for example a checkpoint) is applied to the small
+    coefficient table, which both outputs read.
+    """
     key = list(key)
     coefs = coefficients(moments(rows.where(F.col("split") == "train"), key), key)
+    if materialize is not None:
+        coefs = materialize(coefs)
     scored = rows.where(F.col("split") != "train").join(coefs, key, "inner")
     preds = scored.select(*key, "forecast_dt", F.col(LABEL).alias("y"), predict_expr().alias("yhat"))
     return preds, coefs

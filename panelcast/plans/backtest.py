@@ -65,7 +65,7 @@ def family_rows(f: BacktestFrames, family: str) -> DataFrame:
 def fit_family(rows: DataFrame, family: str, n_trees: int = 100) -> tuple[DataFrame, DataFrame]:
     """(predictions, models) of one family; models carry status and error per task."""
     if family == "linear":
-        preds, coefs = linear.fit_predict(rows, FIT_KEY)
+        preds, coefs = linear.fit_predict(rows, FIT_KEY, materialize=cut_lineage)
         models = coefs.select(*FIT_KEY, "intercept", "coefficients", F.lit(None).cast("binary").alias("payload"), F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("error"))
         return preds, models
     if family == "mean":
@@ -280,10 +280,23 @@ def backtest_custom_model(spark: SparkSession, data_dir: str, experiment: str =
 ALL_FAMILIES = ["linear", "forest", "trend_seasonal", "custom"]
 
 
+def _without_logged(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Rows whose run_id is not yet in ``table``; each append is atomic, so a retry adds nothing twice."""
+    if not path_exists(spark, table):
+        return df
+    return df.join(spark.read.parquet(table).select("run_id"), "run_id", "left_anti")
+
+
 def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], experiment: str, out_dir: str, task_filter: DataFrame | None = None) -> dict[str, str]:
-    """Fit the families, then append runs, details, predictions and models under ``out_dir``."""
+    """Fit the families, then append predictions, models, run details and runs under ``out_dir``.
+
+    Run ids are a function of the task and the data fingerprint, so every
+    table skips the runs it already holds, and the run log, written last,
+    is the commit point of the whole job.
+    """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     fingerprint = dataset_fingerprint(f.prepared).first()["fingerprint"]
+    run_id = run_id_expr(experiment, fingerprint)
     preds_all, models_all, keys_all = None, None, None
     for family in families:
         if family == "mean":
@@ -300,23 +313,21 @@ def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], e
         preds_all = preds if preds_all is None else preds_all.unionByName(preds)
         models_all = models if models_all is None else models_all.unionByName(models)
         keys_all = keys if keys_all is None else keys_all.unionByName(keys)
-    preds_all = cut_lineage(preds_all)
-    models_all = cut_lineage(models_all)
-    runs = cut_lineage(run_records(f, keys_all.distinct(), task_scores(preds_all), models_all, experiment, fingerprint, started))
 
     paths = {k: f"{out_dir}/{k}" for k in ("runs", "run_details", "predictions", "models")}
-    new = append_runs(spark, runs, paths["runs"])
-    new_ids = new.select("run_id")
-    runs.join(new_ids, "run_id", "left_semi").select(*RUN_DETAIL_COLUMNS).write.mode("append").parquet(paths["run_details"])
-    ids = runs.select("run_id", *FIT_KEY)
-    preds_all.join(ids, FIT_KEY, "inner").join(new_ids, "run_id", "left_semi").write.mode("append").parquet(paths["predictions"])
+    runs = run_records(f, keys_all.distinct(), task_scores(preds_all), models_all, experiment, fingerprint, started)
+    runs = cut_lineage(_without_logged(spark, runs, paths["runs"]).dropDuplicates(["run_id"]))
+    _without_logged(spark, preds_all.withColumn("run_id", run_id), paths["predictions"]).write.mode("append").parquet(
+        paths["predictions"]
+    )
     (
-        models_all.join(ids, FIT_KEY, "inner")
-        .join(new_ids, "run_id", "left_semi")
+        _without_logged(spark, models_all.withColumn("run_id", run_id), paths["models"])
         .withColumn("features", F.array(*[F.lit(c) for c in T.FEATURES]))
         .write.mode("append")
         .parquet(paths["models"])
     )
+    _without_logged(spark, runs.select(*RUN_DETAIL_COLUMNS), paths["run_details"]).write.mode("append").parquet(paths["run_details"])
+    runs.select(*RUN_LOG_COLUMNS).write.mode("append").parquet(paths["runs"])
     return paths
 
 

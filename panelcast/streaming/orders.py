@@ -11,6 +11,7 @@ cluster use the RocksDB state store provider for state of that size.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import orders as O
 from panelcast.schemas import INTEGRATED_ORDERS_ITEM
 from panelcast.session import new_work_dir
+from panelcast.sources.files import path_exists
 from panelcast.sources.tables import Tables, table_path
 from panelcast.sources.tenants import TenantList, tenant_lists
 
@@ -25,6 +27,7 @@ COUNTS_SCHEMA = "order_date date, sku string, count bigint"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,14 +57,21 @@ def daily_counts_stream(
 
 
 def run_daily_counts(counts: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Drain the available input into ``out_dir``; each micro-batch writes its updated totals once.
+    """Drain the available input into ``out_dir``, recording each micro-batch's updated totals.
 
-    A batch writes to its own folder, replacing only that folder, so a
-    batch repeated after a restart leaves the same rows and nothing counts twice.
+    A batch writes its rows to a fresh attempt folder and then records the
+    attempt in a small commit table.  A batch replayed after a restart
+    carries the same totals (its offsets and the aggregation state come from
+    the checkpoint), so whichever committed attempt is read, nothing counts twice.
     """
+    spark = counts.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        folder = f"{out_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(folder)
+        spark.createDataFrame([(batch_id, folder)], "batch_id long, path string").write.mode("append").parquet(
+            f"{out_dir}/_commits"
+        )
 
     q = (
         counts.writeStream.outputMode("update")
@@ -75,7 +85,14 @@ def run_daily_counts(counts: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals: counts only grow, so the largest total written per key is the latest."""
-    updates = spark.read.schema(COUNTS_SCHEMA + ", batch long").parquet(out_dir)
+    if not path_exists(spark, f"{out_dir}/_commits"):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    commits = spark.read.schema("batch_id long, path string").parquet(f"{out_dir}/_commits")
+    # One committed attempt per batch; the list is as long as the number of micro-batches.
+    paths = [r["path"] for r in commits.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+    if not paths:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    updates = spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
     return updates.groupBy("order_date", "sku").agg(F.max("count").alias("count"))
 
 
