@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelcast.functions.values import is_valid_number
-from panelcast.operators.joins import join_null_safe, semi_join_null_safe
+from panelcast.operators.joins import semi_join_null_safe
 
 SERIES = ["customer_id", "store_id", "sku"]
 DAY_KEY = SERIES + ["forecast_dt"]
@@ -85,39 +85,64 @@ def store_sku_overlap(promotions: DataFrame) -> DataFrame:
 
 
 def series_quality_summary(promotions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per spine series: calendar span and coverage, and label gaps in the sales table."""
-    spine_days = promotions.select(*DAY_KEY).where(F.col("forecast_dt").isNotNull()).dropDuplicates()
-    per_day_sales = sales.groupBy(*DAY_KEY).agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.max(is_valid_number("sellout_raw")).alias("has_label"),
-        F.max(F.col("sellout_raw") == 0.0).alias("has_zero"),
-    )
-    bounds = spine_days.groupBy(*SERIES).agg(
-        F.min("forecast_dt").alias("first_dt"),
-        F.max("forecast_dt").alias("last_dt"),
-        F.count(F.lit(1)).alias("spine_days"),
+    """Per spine series: calendar span and coverage, and label gaps in the sales table.
+
+    Spine days and sales rows are tagged, unioned and clustered by the
+    series key once; the per-day combine, the span window and the per-series
+    counts then all run inside that one partitioning.
+    """
+    spine = promotions.select(
+        *DAY_KEY,
+        F.lit(True).alias("in_spine"),
+        F.lit(0).alias("n_sales"),
+        F.lit(False).alias("has_label"),
+        F.lit(False).alias("has_zero"),
+    ).where(F.col("forecast_dt").isNotNull())
+    sold = sales.select(
+        *DAY_KEY,
+        F.lit(False).alias("in_spine"),
+        F.lit(1).alias("n_sales"),
+        is_valid_number("sellout_raw").alias("has_label"),
+        F.coalesce(F.col("sellout_raw") == 0.0, F.lit(False)).alias("has_zero"),
     )
-    on_spine = join_null_safe(spine_days, per_day_sales, DAY_KEY, "left").groupBy(*SERIES).agg(
-        F.count_if(F.coalesce(F.col("has_label"), F.lit(False))).alias("label_days"),
-        F.count_if(F.coalesce(F.col("has_zero"), F.lit(False))).alias("zero_days"),
-        F.count_if(F.coalesce(F.col("n_sales"), F.lit(0)) >= 2).alias("repeated_days"),
+    days = (
+        spine.unionByName(sold)
+        .repartition(*SERIES)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.max("in_spine").alias("in_spine"),
+            F.sum("n_sales").alias("n_sales"),
+            F.max("has_label").alias("has_label"),
+            F.max("has_zero").alias("has_zero"),
+        )
     )
-    sales_dates = per_day_sales.where(F.col("forecast_dt").isNotNull()).select(*DAY_KEY)
-    in_span = (
-        join_null_safe(sales_dates, bounds.select(*SERIES, "first_dt", "last_dt"), SERIES, "inner")
-        .where(F.col("forecast_dt").between(F.col("first_dt"), F.col("last_dt")))
-        .groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("sales_days"))
+    span = Window.partitionBy(*SERIES)
+    spine_dt = F.when(F.col("in_spine"), F.col("forecast_dt"))
+    days = days.withColumn("first_dt", F.min(spine_dt).over(span)).withColumn("last_dt", F.max(spine_dt).over(span))
+    on_spine = F.col("in_spine")
+    out = (
+        days.groupBy(*SERIES)
+        .agg(
+            F.first("first_dt").alias("first_dt"),
+            F.first("last_dt").alias("last_dt"),
+            F.count_if(on_spine).alias("spine_days"),
+            F.count_if(
+                (F.col("n_sales") > 0) & F.col("forecast_dt").isNotNull() & F.col("forecast_dt").between(F.col("first_dt"), F.col("last_dt"))
+            ).alias("sales_days"),
+            F.count_if(on_spine & F.col("has_label")).alias("label_days"),
+            F.count_if(on_spine & F.col("has_zero")).alias("zero_days"),
+            F.count_if(on_spine & (F.col("n_sales") >= 2)).alias("repeated_days"),
+        )
+        .where(F.col("spine_days") > 0)
     )
-    out = join_null_safe(join_null_safe(bounds, on_spine, SERIES, "left"), in_span, SERIES, "left")
     return out.select(
         *SERIES,
         "first_dt",
         "last_dt",
         "spine_days",
         (F.datediff("last_dt", "first_dt") + 1 - F.col("spine_days")).cast("bigint").alias("missing_spine_days"),
-        F.coalesce("sales_days", F.lit(0)).cast("bigint").alias("sales_days"),
-        F.coalesce("label_days", F.lit(0)).cast("bigint").alias("label_days"),
-        F.coalesce("zero_days", F.lit(0)).cast("bigint").alias("zero_days"),
-        F.coalesce("repeated_days", F.lit(0)).cast("bigint").alias("repeated_days"),
+        "sales_days",
+        "label_days",
+        "zero_days",
+        "repeated_days",
     )
