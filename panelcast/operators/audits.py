@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelcast.functions.values import is_valid_number
-from panelcast.operators.joins import semi_join_null_safe
+from panelcast.operators.joins import join_null_safe, semi_join_null_safe
 
 SERIES = ["customer_id", "store_id", "sku"]
 DAY_KEY = SERIES + ["forecast_dt"]
@@ -146,3 +146,75 @@ def series_quality_summary(promotions: DataFrame, sales: DataFrame) -> DataFrame
         "zero_days",
         "repeated_days",
     )
+
+
+def promotion_lift(promotions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Mean recorded units on promoted versus normal days, per series.
+
+    Spine rows are joined to sales rows of the same series and day (null
+    equal to null, repeats multiplying, as in preparation); rows without a
+    real label are left out.  ``lift`` is the promoted mean over the normal
+    mean, null when the normal mean is missing or zero.
+    """
+    labelled = sales.where(is_valid_number("sellout_raw")).select(*DAY_KEY, "sellout_raw")
+    spine = promotions.select(*DAY_KEY, "promotion_target_day").where(F.col("promotion_target_day").isNotNull())
+    j = join_null_safe(spine, labelled, DAY_KEY, "inner")
+    promo = F.col("promotion_target_day") == 1
+    base = F.col("promotion_target_day") == 0
+    out = j.groupBy(*SERIES).agg(
+        F.count_if(promo).alias("n_promo_rows"),
+        F.count_if(base).alias("n_base_rows"),
+        F.avg(F.when(promo, F.col("sellout_raw"))).alias("avg_promo_units"),
+        F.avg(F.when(base, F.col("sellout_raw"))).alias("avg_base_units"),
+    )
+    return out.withColumn(
+        "lift",
+        F.when(F.col("avg_base_units") != 0, F.col("avg_promo_units") / F.col("avg_base_units")),
+    )
+
+
+def stockout_runs(sales: DataFrame, min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days whose recorded units are all zero, per series.
+
+    A day is a zero day when it has a real label and every real label of
+    the day is 0.  Consecutive zero days share ``day - row number``, the
+    usual gaps-and-islands key, inside one series partition.
+    """
+    days = (
+        sales.where(F.col("forecast_dt").isNotNull() & is_valid_number("sellout_raw"))
+        .select(*DAY_KEY, "sellout_raw")
+        .repartition(*SERIES)
+        .groupBy(*DAY_KEY)
+        .agg(F.max(F.abs("sellout_raw")).alias("__peak"))
+        .where(F.col("__peak") == 0.0)
+    )
+    w = Window.partitionBy(*SERIES).orderBy("forecast_dt")
+    island = F.date_sub(F.col("forecast_dt"), F.row_number().over(w))
+    return (
+        days.withColumn("__island", island)
+        .groupBy(*SERIES, "__island")
+        .agg(F.min("forecast_dt").alias("run_start"), F.max("forecast_dt").alias("run_end"), F.count(F.lit(1)).cast("int").alias("n_days"))
+        .where(F.col("n_days") >= min_days)
+        .drop("__island")
+    )
+
+
+def discount_rate_anomalies(promotions: DataFrame) -> DataFrame:
+    """Promotion rows whose discount rate is not a fraction in [0, 1].
+
+    Rates above 1 and up to 100 were most likely entered as percent; they
+    get ``corrected_rate`` = rate / 100.  Other values are out of range.
+    """
+    r = F.col("discount_rate")
+    problem = (
+        F.when(F.isnan(r), F.lit("nan"))
+        .when((r > 1) & (r <= 100), F.lit("percent_scale"))
+        .when((r < 0) | (r > 100), F.lit("out_of_range"))
+    )
+    return promotions.where(r.isNotNull()).select(
+        *SERIES,
+        "forecast_dt",
+        "discount_rate",
+        F.when((r > 1) & (r <= 100), r / 100.0).alias("corrected_rate"),
+        problem.alias("problem"),
+    ).where(F.col("problem").isNotNull())

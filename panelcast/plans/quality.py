@@ -116,3 +116,58 @@ FROM b
 LEFT JOIN o ON b.customer_id IS NOT DISTINCT FROM o.customer_id AND b.store_id IS NOT DISTINCT FROM o.store_id AND b.sku IS NOT DISTINCT FROM o.sku
 LEFT JOIN sd ON b.customer_id IS NOT DISTINCT FROM sd.customer_id AND b.store_id IS NOT DISTINCT FROM sd.store_id AND b.sku IS NOT DISTINCT FROM sd.sku
 """
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return audits.promotion_lift(t.sellout_timeseries, t.sellout_derived)
+
+
+def stockout_runs(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
+    return audits.stockout_runs(Tables(spark, data_dir).sellout_derived, min_days)
+
+
+def discount_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.discount_rate_anomalies(Tables(spark, data_dir).sellout_timeseries)
+
+
+# Promoted against normal mean units per series.
+PROMOTION_LIFT_SQL = """
+SELECT customer_id, store_id, sku,
+  count(*) FILTER (WHERE promotion_target_day = 1) AS n_promo_rows,
+  count(*) FILTER (WHERE promotion_target_day = 0) AS n_base_rows,
+  avg(sellout_raw) FILTER (WHERE promotion_target_day = 1) AS avg_promo_units,
+  avg(sellout_raw) FILTER (WHERE promotion_target_day = 0) AS avg_base_units,
+  CASE WHEN avg(sellout_raw) FILTER (WHERE promotion_target_day = 0) <> 0
+       THEN avg(sellout_raw) FILTER (WHERE promotion_target_day = 1) / avg(sellout_raw) FILTER (WHERE promotion_target_day = 0) END AS lift
+FROM (
+  SELECT t.customer_id, t.store_id, t.sku, t.promotion_target_day, d.sellout_raw
+  FROM sellout_timeseries t JOIN sellout_derived d
+    ON t.customer_id IS NOT DISTINCT FROM d.customer_id AND t.store_id IS NOT DISTINCT FROM d.store_id
+   AND t.sku IS NOT DISTINCT FROM d.sku AND t.forecast_dt IS NOT DISTINCT FROM d.forecast_dt
+  WHERE t.promotion_target_day IS NOT NULL AND d.sellout_raw IS NOT NULL AND NOT isnan(d.sellout_raw)
+) GROUP BY customer_id, store_id, sku
+"""
+
+# Runs of two or more consecutive all-zero sales days per series.
+STOCKOUT_RUNS_SQL = """
+WITH z AS (
+  SELECT customer_id, store_id, sku, forecast_dt FROM sellout_derived
+  WHERE forecast_dt IS NOT NULL AND sellout_raw IS NOT NULL AND NOT isnan(sellout_raw)
+  GROUP BY ALL HAVING max(abs(sellout_raw)) = 0
+), g AS (
+  SELECT *, forecast_dt - CAST(row_number() OVER (PARTITION BY customer_id, store_id, sku ORDER BY forecast_dt) AS INTEGER) AS island FROM z
+)
+SELECT customer_id, store_id, sku, min(forecast_dt) AS run_start, max(forecast_dt) AS run_end, CAST(count(*) AS INTEGER) AS n_days
+FROM g GROUP BY customer_id, store_id, sku, island HAVING count(*) >= 2
+"""
+
+# Promotion rows whose discount rate is not a fraction.
+DISCOUNT_RATE_ANOMALIES_SQL = """
+SELECT customer_id, store_id, sku, forecast_dt, discount_rate,
+  CASE WHEN discount_rate > 1 AND discount_rate <= 100 THEN discount_rate / 100 END AS corrected_rate,
+  CASE WHEN isnan(discount_rate) THEN 'nan' WHEN discount_rate > 1 AND discount_rate <= 100 THEN 'percent_scale'
+       ELSE 'out_of_range' END AS problem
+FROM sellout_timeseries
+WHERE discount_rate IS NOT NULL AND (isnan(discount_rate) OR discount_rate < 0 OR discount_rate > 1)
+"""

@@ -150,3 +150,14 @@ def test_champion_ignores_untagged_and_mismatched_names(spark):
     )
     champ = R.current_champions(registry).collect()
     assert [(r.version, r.run_id) for r in champ] == [(1, "a")]
+
+
+def test_stockout_runs_need_all_zero_days(spark):
+    from panelcast.operators.audits import stockout_runs
+
+    rows = [("c", "s", "x", d("2024-01-0%d" % i), 0.0) for i in (1, 2, 3, 5, 6)]
+    rows += [("c", "s", "x", d("2024-01-06"), 4.0)]  # a restated positive row breaks day 6
+    rows += [("c", "s", "x", d("2024-01-07"), float("nan")), ("c", "s", None, d("2024-01-01"), 0.0), ("c", "s", None, d("2024-01-02"), -0.0)]
+    df = spark.createDataFrame(rows, "customer_id string, store_id string, sku string, forecast_dt date, sellout_raw double")
+    got = sorted((r.sku or "", r.run_start, r.n_days) for r in stockout_runs(df).collect())
+    assert got == [("", d("2024-01-01"), 2), ("x", d("2024-01-01"), 3)]

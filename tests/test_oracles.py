@@ -31,6 +31,9 @@ CASES = {
     "store_sku_overlap": (quality.store_sku_overlap, quality.STORE_SKU_OVERLAP_SQL),
     "series_quality_summary": (quality.series_quality_summary, quality.SERIES_QUALITY_SUMMARY_SQL),
     "price_consistency_check": (quality.price_consistency_check, quality.PRICE_CONSISTENCY_CHECK_SQL),
+    "promotion_lift": (quality.promotion_lift, quality.PROMOTION_LIFT_SQL),
+    "stockout_runs": (quality.stockout_runs, quality.STOCKOUT_RUNS_SQL),
+    "discount_rate_anomalies": (quality.discount_rate_anomalies, quality.DISCOUNT_RATE_ANOMALIES_SQL),
     "scan_order_lines": (orders.scan_order_lines, orders.SCAN_ORDER_LINES_SQL),
     "daily_order_counts": (orders.daily_order_counts, orders.DAILY_ORDER_COUNTS_SQL),
     "stream_daily_order_counts": (streaming_orders.stream_daily_order_counts, orders.DAILY_ORDER_COUNTS_SQL),
