@@ -85,15 +85,26 @@ def fit_forest(
     max_depth: int = DEFAULT_MAX_DEPTH,
     min_samples_leaf: int = 1,
     seed: int = 0,
+    counts: np.ndarray | None = None,
 ) -> Forest:
+    """Grow the forest; ``counts`` gives how many identical copies each row of ``X`` stands for.
+
+    With counts, each bootstrap draws ``sum(counts)`` samples in proportion
+    to them, which is the same bootstrap as over the expanded rows.
+    """
     X = np.asarray(X, dtype="float64")
     y = np.asarray(y, dtype="float64")
     n, n_feat = X.shape
     rng = np.random.default_rng(seed)
     # Bootstrap as integer weights per (tree, row); rows drawn zero times drop out.
-    draws = rng.integers(0, n, size=(n_trees, n))
-    w = np.zeros((n_trees, n))
-    np.add.at(w, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
+    if counts is None:
+        draws = rng.integers(0, n, size=(n_trees, n))
+        w = np.zeros((n_trees, n))
+        np.add.at(w, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
+    else:
+        counts = np.asarray(counts, dtype="float64")
+        total = int(counts.sum())
+        w = rng.multinomial(total, counts / counts.sum(), size=n_trees).astype("float64")
     tree_of, row_of = np.nonzero(w)
     wts = w[tree_of, row_of]
     ys = y[row_of]

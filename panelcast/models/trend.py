@@ -70,19 +70,27 @@ class TrendSeasonal:
         return cls(h[0], h[1], h[2], z["cp"], bool(h[3]), z["coef"])
 
 
-def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8) -> TrendSeasonal:
-    """Fit on day numbers (days since 1970-01-01) and labels of the training rows."""
+def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8, counts: np.ndarray | None = None) -> TrendSeasonal:
+    """Fit on day numbers (days since 1970-01-01) and labels of the training rows.
+
+    ``counts`` gives how many identical rows each (day, label) pair stands
+    for; the fit is then the same as over the expanded rows.
+    """
     order = np.argsort(days, kind="stable")
     days = np.asarray(days, dtype="float64")[order]
     y = np.asarray(y, dtype="float64")[order]
+    cw = np.ones(len(days)) if counts is None else np.asarray(counts, dtype="float64")[order]
     t0 = days[0]
     span = max(days[-1] - t0, 1.0)
     y_scale = float(np.max(np.abs(y))) or 1.0
-    n = len(days)
+    n = float(cw.sum())
+    # Changepoints at evenly spaced rows of the first 80% of the history.
+    cum = np.cumsum(cw)
     hist = int(np.floor(n * CHANGEPOINT_RANGE))
     n_cp = min(N_CHANGEPOINTS, max(hist - 1, 0))
     if n_cp > 0:
-        idx = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
+        ranks = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
+        idx = np.searchsorted(cum, ranks + 1)
         cps = np.unique((days[idx] - t0) / span)
     else:
         cps = np.zeros(0)
@@ -94,16 +102,16 @@ def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8) ->
     n_season = X.shape[1] - 2 - n_cp
     # Prior scales per coefficient: offset and slope, slope changes, seasonal terms.
     base = np.r_[np.full(2, 1.0 / TREND_SCALE**2), np.zeros(n_cp), np.full(n_season, 1.0 / SEASONALITY_SCALE**2)]
-    XtX = X.T @ X
-    Xty = X.T @ ys
+    XtX = X.T @ (X * cw[:, None])
+    Xty = X.T @ (ys * cw)
     coef = np.linalg.lstsq(XtX + np.diag(base + 1e-8), Xty, rcond=None)[0]
-    sigma2 = max(float(np.mean((ys - X @ coef) ** 2)), 1e-6)
+    sigma2 = max(float(np.sum(cw * (ys - X @ coef) ** 2) / n), 1e-6)
     for _ in range(iterations):
         lam = base * sigma2
         if n_cp:
             delta = np.abs(coef[2 : 2 + n_cp])
             lam[2 : 2 + n_cp] = sigma2 / (CHANGEPOINT_SCALE * np.maximum(delta, 1e-4))
-        coef = np.linalg.lstsq(XtX + np.diag(lam * n / max(n, 1) + 1e-10), Xty, rcond=None)[0]
-        sigma2 = max(float(np.mean((ys - X @ coef) ** 2)), 1e-6)
+        coef = np.linalg.lstsq(XtX + np.diag(lam + 1e-10), Xty, rcond=None)[0]
+        sigma2 = max(float(np.sum(cw * (ys - X @ coef) ** 2) / n), 1e-6)
     model.coef = coef
     return model

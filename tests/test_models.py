@@ -134,3 +134,21 @@ def test_trend_group_uses_dates_and_labels(spark):
 def test_dates_survive_pandas_groups():
     s = pd.Series([dt.date(1970, 1, 2), dt.date(2024, 1, 1)])
     assert list(grouped._day_numbers(s)) == [1.0, 19723.0]
+
+
+def test_trend_with_counts_equals_expanded_rows():
+    days = np.arange(19000, 19200, dtype=float)
+    y = 20 + 0.1 * (days - days[0]) + 3 * np.sin(2 * np.pi * days / 7)
+    counts = np.where(np.arange(200) % 5 == 0, 3, 1)
+    a = fit_trend_seasonal(np.repeat(days, counts), np.repeat(y, counts))
+    b = fit_trend_seasonal(days, y, counts=counts)
+    probe = np.arange(19200, 19214, dtype=float)
+    assert np.allclose(a.predict_days(probe), b.predict_days(probe), rtol=1e-6, atol=1e-6)
+
+
+def test_repeated_rows_collapse_and_expand_back(spark):
+    rows = task_frame(spark, "dup", 60, 10, lambda i, x: 10 + (x[8] >= 5) * 40, model="random_forest")
+    repeated = rows.unionByName(rows.where(F.col("split") == "validation")).unionByName(rows)
+    preds, models = grouped.split_result(grouped.fit_grouped(repeated, KEY, "forest", n_trees=10), KEY)
+    assert models.first().status == "FINISHED"
+    assert preds.count() == 30
