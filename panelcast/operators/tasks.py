@@ -115,6 +115,22 @@ def usable_counts(split: DataFrame) -> DataFrame:
     )
 
 
+def window_stats(split: DataFrame) -> DataFrame:
+    """Observed bounds of both sets and usable/unusable row counts per (series, window), in one pass."""
+    is_train = F.col("split") == TRAIN
+    is_val = F.col("split") == VALIDATION
+    ok = usable()
+    return split.groupBy(*WINDOW_KEY).agg(
+        F.min(F.when(is_train, F.col("forecast_dt"))).alias("train_start_dt"),
+        F.max(F.when(is_train, F.col("forecast_dt"))).alias("train_end_dt"),
+        F.min(F.when(is_val, F.col("forecast_dt"))).alias("test_start_dt"),
+        F.max(F.when(is_val, F.col("forecast_dt"))).alias("test_end_dt"),
+        F.count_if(ok & is_train).alias("n_train"),
+        F.count_if(ok & is_val).alias("n_val"),
+        F.count_if(~ok).alias("n_dropped"),
+    )
+
+
 def task_readiness(tasks: DataFrame, split: DataFrame) -> DataFrame:
     """Every task with its usable row counts; tasks without prepared rows get zeros."""
     counts = usable_counts(split)

@@ -114,11 +114,9 @@ def run_records(
     started: dt.datetime,
 ) -> DataFrame:
     """One run per distinct task: run-log columns plus details (mse, counts, window, error)."""
-    counts = T.usable_counts(f.split)
-    bounds = T.split_bounds(f.split).drop("n_train", "n_val")
+    stats = T.window_stats(f.split)
     j = (
-        task_keys.join(counts, WINDOW_KEY, "left")
-        .join(bounds, WINDOW_KEY, "left")
+        task_keys.join(stats, WINDOW_KEY, "left")
         .join(models.select(*FIT_KEY, F.col("status").alias("__fit_status"), F.col("error").alias("__fit_error")), FIT_KEY, "left")
         .join(scores, FIT_KEY, "left")
     )

@@ -152,3 +152,31 @@ def test_repeated_rows_collapse_and_expand_back(spark):
     preds, models = grouped.split_result(grouped.fit_grouped(repeated, KEY, "forest", n_trees=10), KEY)
     assert models.first().status == "FINISHED"
     assert preds.count() == 30
+
+
+def test_linear_backtest_matches_numpy_per_task(spark, sf001):
+    from panelcast.plans import backtest
+
+    f = backtest.backtest_frames(spark, sf001)
+    rows = backtest.family_rows(f, "linear")
+    preds, _ = linear.fit_predict(rows, KEY)
+    got = preds.toPandas()
+    pdf = rows.toPandas()
+    checked = 0
+    for key, task in pdf.groupby(KEY, dropna=False):
+        tr = task[task.split == "train"]
+        va = task[task.split != "train"]
+        if tr.empty or va.empty:
+            continue
+        X = tr[FEATURES].to_numpy(float)
+        y = tr["sellout_raw"].to_numpy(float)
+        b = np.linalg.pinv(X - X.mean(0)) @ (y - y.mean())
+        want = np.sort(y.mean() - X.mean(0) @ b + va[FEATURES].to_numpy(float) @ b)
+        mask = np.ones(len(got), dtype=bool)
+        for k, v in zip(KEY, key):
+            mask &= (got[k] == v).to_numpy()
+        have = np.sort(got[mask]["yhat"].to_numpy())
+        scale = max(1.0, float(np.abs(y).max()))
+        assert np.allclose(have, want, rtol=1e-6, atol=1e-6 * scale), key
+        checked += 1
+    assert checked > 0
