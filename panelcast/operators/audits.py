@@ -1,8 +1,10 @@
 """Audits of the daily source tables, run before modelling.
 
 A series is (customer_id, store_id, sku) with null equal to null; codes are
-compared exactly.  Each audit clusters the rows by the series key once and
-does all per-series work inside that partitioning where it can.
+compared exactly.  Every audit first reduces rows to one per series and day
+with an aggregation that combines map-side, so repeated rows and hot keys
+shrink before any exchange; per-series windows then only ever see one row
+per calendar day.
 """
 
 from __future__ import annotations
@@ -23,12 +25,11 @@ def duplicate_keys(df: DataFrame, source: str) -> DataFrame:
 
     ``n_rows`` counts the rows of the key and ``n_distinct`` the distinct
     whole rows among them (NaN equal to NaN, null equal to null), so 1 means
-    exact repeats and more means conflicting versions.  The rows are
-    clustered by the key once; both aggregations then run without another
-    exchange.
+    exact repeats and more means conflicting versions.  Exact repeats are
+    counted map-side first, so even a key repeated a huge number of times
+    crosses the network as one row per distinct version.
     """
-    clustered = df.repartition(*DAY_KEY)
-    per_row = clustered.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_row.groupBy(*DAY_KEY)
         .agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
@@ -53,8 +54,7 @@ def unmatched_sales_rows(promotions: DataFrame, sales: DataFrame) -> DataFrame:
 
 def spine_date_gaps(promotions: DataFrame) -> DataFrame:
     """Runs of missing days strictly inside each series' promotion calendar."""
-    days = promotions.select(*SERIES, "forecast_dt").where(F.col("forecast_dt").isNotNull())
-    days = days.repartition(*SERIES).dropDuplicates()
+    days = promotions.select(*SERIES, "forecast_dt").where(F.col("forecast_dt").isNotNull()).distinct()
     w = Window.partitionBy(*SERIES).orderBy("forecast_dt")
     prev = F.lag("forecast_dt").over(w)
     return (
@@ -87,9 +87,9 @@ def store_sku_overlap(promotions: DataFrame) -> DataFrame:
 def series_quality_summary(promotions: DataFrame, sales: DataFrame) -> DataFrame:
     """Per spine series: calendar span and coverage, and label gaps in the sales table.
 
-    Spine days and sales rows are tagged, unioned and clustered by the
-    series key once; the per-day combine, the span window and the per-series
-    counts then all run inside that one partitioning.
+    Spine days and sales rows are tagged, unioned and reduced to one row per
+    series and day (combined map-side); the span window and the per-series
+    counts then run on that one partitioning by series.
     """
     spine = promotions.select(
         *DAY_KEY,
@@ -107,7 +107,6 @@ def series_quality_summary(promotions: DataFrame, sales: DataFrame) -> DataFrame
     )
     days = (
         spine.unionByName(sold)
-        .repartition(*SERIES)
         .groupBy(*DAY_KEY)
         .agg(
             F.max("in_spine").alias("in_spine"),
@@ -178,12 +177,11 @@ def stockout_runs(sales: DataFrame, min_days: int = 2) -> DataFrame:
 
     A day is a zero day when it has a real label and every real label of
     the day is 0.  Consecutive zero days share ``day - row number``, the
-    usual gaps-and-islands key, inside one series partition.
+    usual gaps-and-islands key, computed over one row per series and day.
     """
     days = (
         sales.where(F.col("forecast_dt").isNotNull() & is_valid_number("sellout_raw"))
         .select(*DAY_KEY, "sellout_raw")
-        .repartition(*SERIES)
         .groupBy(*DAY_KEY)
         .agg(F.max(F.abs("sellout_raw")).alias("__peak"))
         .where(F.col("__peak") == 0.0)
