@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.values import nan_to_null
+from panelcast.operators.frames import filter_date_range
 from panelcast.operators.interpolate import interpolate_by_position
 from panelcast.operators.joins import left_join_null_safe
 from panelcast.schemas import PRICE_COLUMNS
@@ -102,14 +103,14 @@ def prepare_frame(
     spine = scan_promotions(promotions, customers, stores)
     sold = scan_sales(sales, customers, stores)
     if cutoff is not None:
-        spine = spine.where(F.col("forecast_dt") < F.lit(cutoff))
-        sold = sold.where(F.col("forecast_dt") < F.lit(cutoff))
+        spine = filter_date_range(spine, "forecast_dt", end=cutoff)
+        sold = filter_date_range(sold, "forecast_dt", end=cutoff)
     joined = join_promotions_sales(spine, sold)
     extra_order: list[str] = []
     if prices is not None:
         priced = scan_prices(prices, customers, stores)
         if cutoff is not None:
-            priced = priced.where(F.col("forecast_dt") < F.lit(cutoff))
+            priced = filter_date_range(priced, "forecast_dt", end=cutoff)
         joined = left_join_null_safe(joined, priced.select(*JOIN_KEYS, *PRICE_COLUMNS), JOIN_KEYS)
         extra_order = list(PRICE_COLUMNS)
     filled = interpolate_by_position(

@@ -161,3 +161,29 @@ def test_stockout_runs_need_all_zero_days(spark):
     df = spark.createDataFrame(rows, "customer_id string, store_id string, sku string, forecast_dt date, sellout_raw double")
     got = sorted((r.sku or "", r.run_start, r.n_days) for r in stockout_runs(df).collect())
     assert got == [("", d("2024-01-01"), 2), ("x", d("2024-01-01"), 3)]
+
+
+def test_named_query_binds_lists_and_matches_scan(spark, sf001):
+    from panelcast.plans import preparation
+    from panelcast.sources.named_query import bind, named_query
+    from tests.frames import spark_rows
+
+    text, args = bind("x IN {c} AND y IN {s}", {"c": ["a", "O'X"], "s": []})
+    assert text == "x IN (:c_0, :c_1) AND y IN (NULL)" and args == {"c_0": "a", "c_1": "O'X"}
+    customers, stores = ["aurabay", "kelpia", "lumora"], ["market-jp", "webstore-us"]
+    got = named_query(spark, sf001, "promotions", customer_id=customers, store_id=stores)
+    want = preparation.scan_promotions(spark, sf001, customers, stores)
+    assert spark_rows(got) == spark_rows(want)
+    assert named_query(spark, sf001, "sales", customer_id=[], store_id=stores).count() == 0
+
+
+def test_date_range_and_flattening(spark):
+    from panelcast.operators.frames import filter_date_range, flatten_run_columns
+
+    df = spark.createDataFrame([(d("2025-01-31"),), (d("2025-02-01"),), (None,)], "dt date")
+    assert [r.dt for r in filter_date_range(df, "dt", end=d("2025-02-01")).collect()] == [d("2025-01-31")]
+    runs = spark.createDataFrame([("r", 1.0, "x")], "run_id string, `metrics.mape` double, `params.sku` string")
+    assert flatten_run_columns(runs).columns == ["run_id", "mape", "sku"]
+    clash = spark.createDataFrame([(1.0, 2.0)], "`metrics.mape` double, `params.mape` double")
+    with pytest.raises(ValueError):
+        flatten_run_columns(clash)
