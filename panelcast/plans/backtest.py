@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
 from panelcast.models import grouped, linear, mean
+from panelcast.models.store import predict_from_store
 from panelcast.operators import catalog as cat
 from panelcast.operators import tasks as T
 from panelcast.operators.fingerprint import dataset_fingerprint
@@ -398,13 +399,45 @@ def run_pending(spark: SparkSession, data_dir: str, experiment: str, run_log: st
 
 
 def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, out_dir: str | None = None) -> DataFrame:
-    """Backtest every family, save each run's fitted model keyed by run_id, and load the store back."""
+    """Backtest every family, save each run's fitted model keyed by run_id, load the store back and re-score.
+
+    Each stored model predicts its run's validation rows again; ``max_abs_diff``
+    compares those predictions with the ones logged at fitting time, so a
+    model that does not survive the round trip shows up at once.
+    """
     out_dir = out_dir or new_work_dir(spark, "model-store")
     run_backtest(spark, data_dir, experiment, out_dir=out_dir)
-    models = spark.read.parquet(f"{out_dir}/models")
-    return models.select(
+    def stored_models() -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/models").where(F.col("status") == "FINISHED")
+
+    prepared = spark.read.parquet(f"{out_dir}/snapshots")
+    f = backtest_frames(spark, data_dir, prepared)
+    rows = f.split.where(T.usable() & (F.col("split") == T.VALIDATION)).join(
+        stored_models().select("run_id", *FIT_KEY), WINDOW_KEY, "inner"
+    )
+    reloaded = predict_from_store(rows, stored_models())
+    models = stored_models()
+    logged = spark.read.parquet(f"{out_dir}/predictions")
+
+    def per_day(df: DataFrame) -> DataFrame:
+        return df.groupBy("run_id", "forecast_dt").agg(F.array_sort(F.collect_list("yhat")).alias("v"))
+
+    diff = (
+        per_day(reloaded).alias("a")
+        .join(per_day(logged).alias("b"), ["run_id", "forecast_dt"], "full_outer")
+        .select(
+            "run_id",
+            F.when(F.size(F.col("a.v")) == F.size(F.col("b.v")),
+                   F.array_max(F.zip_with(F.col("a.v"), F.col("b.v"), lambda x, y: F.abs(x - y))))
+            .otherwise(F.lit(float("inf"))).alias("d"),
+        )
+        .groupBy("run_id")
+        .agg(F.max("d").alias("max_abs_diff"), F.count(F.lit(1)).alias("n_days"))
+    )
+    return models.join(diff, "run_id", "left").select(
         "run_id", *FIT_KEY, "family", "status", "features", "intercept", "coefficients",
-        F.length("payload").alias("payload_bytes"), "payload",
+        F.length("payload").alias("payload_bytes"), "payload", "n_days",
+        F.coalesce("max_abs_diff", F.lit(0.0)).alias("max_abs_diff"),
     )
 
 

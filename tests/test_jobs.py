@@ -191,3 +191,11 @@ def test_prepare_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
     assert "LessThan(forecast_dt,2025-02-01)" in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_stored_models_predict_what_was_logged(spark, sf001):
+    out = scratch()
+    store = backtest.model_store(spark, sf001, out_dir=out).collect()
+    assert store and {r.family for r in store} >= {"linear", "forest", "trend_seasonal"}
+    assert all(r.max_abs_diff < 1e-9 for r in store if r.n_days)
+    assert any(r.n_days for r in store if r.family == "forest")
