@@ -187,8 +187,12 @@ def test_prepare_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = preparation.prepared_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PushedFilters: [IsNotNull(forecast_dt), In(customer_id" in plan
-    assert "LessThan(forecast_dt,2025-02-01)" in plan
+    pushed = [p for p in plan.split("PushedFilters: ")[1:]]
+    assert len(pushed) == 2
+    for scan in pushed:
+        filters = scan[: scan.index("ReadSchema")]
+        assert "In(customer_id, [" in filters and "In(store_id, [" in filters
+        assert "LessThan(forecast_dt,2025-02-01)" in filters
     assert "Python" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") <= 1
 
