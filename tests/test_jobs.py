@@ -203,3 +203,17 @@ def test_stored_models_predict_what_was_logged(spark, sf001):
     assert store and {r.family for r in store} >= {"linear", "forest", "trend_seasonal"}
     assert all(r.max_abs_diff < 1e-9 for r in store if r.n_days)
     assert any(r.n_days for r in store if r.family == "forest")
+
+
+def test_resume_runs_only_pending_tasks(spark, sf0001):
+    out = scratch()
+    log = out + "/log"
+    spark.read.parquet(f"{sf0001}/run_history.parquet").write.parquet(log)
+    before = spark.read.parquet(log).collect()
+    pending = backtest.resume_backtest(spark, sf0001, experiment="bt_2025_02_multi").count()
+    new = backtest.run_pending(spark, sf0001, "bt_2025_02_multi", log, out_dir=out + "/work")
+    after = spark.read.parquet(log)
+    assert after.count() == len(before) + new.count()
+    assert new.count() <= pending
+    kept = after.join(spark.createDataFrame(before, after.schema).select("run_id"), "run_id", "left_semi")
+    assert spark_rows(kept) == spark_rows(spark.createDataFrame(before, after.schema))
