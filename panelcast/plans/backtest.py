@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.identity import content_address
 from panelcast.functions.metrics import mape, mse
 from panelcast.models import grouped, linear, mean
 from panelcast.models.store import predict_from_store
@@ -45,6 +46,7 @@ class BacktestFrames:
 
 
 def backtest_frames(spark: SparkSession, data_dir: str, prepared: DataFrame | None = None) -> BacktestFrames:
+    """Selected series, tasks, windows and the train/validation split over a prepared dataset."""
     t = Tables(spark, data_dir)
     prepared = prepared if prepared is not None else prepared_frame(spark, data_dir)
     selected = cat.select_series(t.model_catalog, t.selection)
@@ -80,6 +82,7 @@ def fit_family(rows: DataFrame, family: str, n_trees: int = 100) -> tuple[DataFr
 
 
 def task_scores(preds: DataFrame) -> DataFrame:
+    """MSE, MAPE and the number of scored rows per task."""
     return preds.groupBy(*FIT_KEY).agg(
         F.count(F.lit(1)).alias("n_scored"),
         mse(F.col("y"), F.col("yhat")).alias("mse"),
@@ -178,27 +181,33 @@ def append_runs(spark: SparkSession, runs: DataFrame, log_path: str) -> DataFram
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows named by the selection, with their model lists and validation windows."""
     t = Tables(spark, data_dir)
     return cat.select_series(t.model_catalog, t.selection)
 
 
 def expand_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One task per selected series, validation window and model type, repeats kept."""
     return T.expand_tasks(select_series(spark, data_dir))
 
 
 def dispatch_task_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks per model type and the family that runs them."""
     return T.dispatch_task_counts(expand_tasks(spark, data_dir))
 
 
 def backtest_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window train and validation rows of every selected series and window."""
     return backtest_frames(spark, data_dir).split
 
 
 def split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed first and last dates and sizes of every train and validation set."""
     return T.split_bounds(backtest_frames(spark, data_dir).split)
 
 
 def task_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task with its usable train and validation rows and the rows left out."""
     f = backtest_frames(spark, data_dir)
     return T.task_readiness(f.tasks, f.split)
 
@@ -209,6 +218,7 @@ def _mean_baseline(f: BacktestFrames) -> tuple[DataFrame, DataFrame]:
 
 
 def mean_baseline_scores(f: BacktestFrames) -> DataFrame:
+    """Per (series, window): the mean forecast, validation size, MSE and MAPE."""
     preds, models = _mean_baseline(f)
     scores = task_scores(preds)
     return (
@@ -436,7 +446,10 @@ def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EX
     )
     return models.join(diff, "run_id", "left").select(
         "run_id", *FIT_KEY, "family", "status", "features", "intercept", "coefficients",
-        F.length("payload").alias("payload_bytes"), "payload", "n_days",
+        F.length("payload").alias("payload_bytes"), "payload",
+        F.md5("payload").alias("payload_md5"),
+        content_address(F.md5("payload")).alias("payload_address"),
+        "n_days",
         F.coalesce("max_abs_diff", F.lit(0.0)).alias("max_abs_diff"),
     )
 

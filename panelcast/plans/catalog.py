@@ -18,6 +18,7 @@ def _tenants(t: Tables, customers: TenantList | None, stores: TenantList | None)
 
 
 def distinct_store_items(spark: SparkSession, data_dir: str, customers: TenantList | None = None, stores: TenantList | None = None) -> DataFrame:
+    """Distinct product codes listed by the chosen tenants (null code kept as one value)."""
     t = Tables(spark, data_dir)
     c, s = _tenants(t, customers, stores)
     return cat.distinct_store_items(t.products_store_item, c, s)
@@ -44,11 +45,13 @@ def catalog_json_roundtrip(spark: SparkSession, data_dir: str, out_path: str | N
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog entry: calendar rows, labelled sales rows and distinct models asked for."""
     t = Tables(spark, data_dir)
     return cat.catalog_coverage(t.model_catalog, t.sellout_timeseries, t.sellout_derived)
 
 
 def selection_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per problem in the hand-written selection (empty windows, unknown pairs or codes, missing lists)."""
     t = Tables(spark, data_dir)
     return cat.selection_validation(t.selection, t.model_catalog)
 

@@ -24,14 +24,17 @@ def scan_order_lines(
 
 
 def daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines per order day and product code from March 2025, pooled over the chosen tenants."""
     return O.daily_order_counts(scan_order_lines(spark, data_dir))
 
 
 def order_month_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines loaded into a month partition other than their order month, per pair of months."""
     return O.order_month_partition_audit(Tables(spark, data_dir).integrated_orders_item)
 
 
 def orders_vs_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines and units beside recorded units per series and day of the shared period."""
     t = Tables(spark, data_dir)
     return O.orders_vs_sales(t.integrated_orders_item, t.sellout_derived)
 

@@ -82,18 +82,21 @@ def prepare_dataset_with_prices(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def scan_promotions(spark: SparkSession, data_dir: str, customers: TenantList | None = None, stores: TenantList | None = None) -> DataFrame:
+    """Promotion calendar rows of the chosen tenants (default: the selection's lists)."""
     t = Tables(spark, data_dir)
     c, s = _tenants(t, customers, stores)
     return prep.scan_promotions(t.sellout_timeseries, c, s)
 
 
 def scan_sales(spark: SparkSession, data_dir: str, customers: TenantList | None = None, stores: TenantList | None = None) -> DataFrame:
+    """Daily sales rows of the chosen tenants, NaN measures as null."""
     t = Tables(spark, data_dir)
     c, s = _tenants(t, customers, stores)
     return prep.scan_sales(t.sellout_derived, c, s)
 
 
 def scan_prices(spark: SparkSession, data_dir: str, customers: TenantList | None = None, stores: TenantList | None = None) -> DataFrame:
+    """Daily price rows of the chosen tenants, NaN as null."""
     t = Tables(spark, data_dir)
     c, s = _tenants(t, customers, stores)
     return prep.scan_prices(t.sellout_raw, c, s)
@@ -106,6 +109,7 @@ def join_promotions_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table filled by position per series, with a flag on imputed labels."""
     return prep.interpolate_sales(Tables(spark, data_dir).sellout_derived)
 
 
@@ -116,18 +120,22 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows whose recorded units are exactly zero."""
     return zero_label_rows(Tables(spark, data_dir).sellout_derived)
 
 
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows that still miss a value in any column."""
     return rows_with_missing(prepared_frame(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the prepared dataset, with the row count."""
     return missing_per_column(prepared_frame(spark, data_dir))
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-independent fingerprint and row count of the prepared dataset."""
     return fingerprint_rows(prepared_frame(spark, data_dir))
 
 

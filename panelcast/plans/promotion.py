@@ -33,26 +33,32 @@ def experiment_runs(spark: SparkSession, data_dir: str, experiment: str = DEFAUL
 
 
 def best_run_per_window(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Lowest-scoring whole run per series and observed validation window of an experiment."""
     return R.best_run_per_window(Tables(spark, data_dir).run_history, experiment)
 
 
 def latest_run_per_series(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per series, the winner of its latest validation window."""
     return R.latest_run_per_series(R.window_winners(Tables(spark, data_dir).run_history, experiment))
 
 
 def mean_window_score(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per series, the unweighted mean of its window winners' scores."""
     return R.mean_window_score(R.window_winners(Tables(spark, data_dir).run_history, experiment))
 
 
 def series_candidates(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per series, the promotion candidate: latest winner with the mean winner score."""
     return R.series_candidates(R.window_winners(Tables(spark, data_dir).run_history, experiment))
 
 
 def model_identity(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Display name and model address of each promotion candidate."""
     return R.model_identity(series_candidates(spark, data_dir, experiment))
 
 
 def current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest registered version of every tagged series."""
     return R.current_champions(Tables(spark, data_dir).model_registry)
 
 
@@ -62,20 +68,24 @@ def _lookup(runs: DataFrame, registry: DataFrame, experiment: str) -> DataFrame:
 
 
 def incumbent_lookup(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Each candidate with its champion version and the champion run's recorded score."""
     t = Tables(spark, data_dir)
     return _lookup(t.run_history, t.model_registry, experiment)
 
 
 def decisions_frame(runs: DataFrame, registry: DataFrame, experiment: str) -> DataFrame:
+    """Promotion decisions over a run log and a registry, with the candidate run id."""
     return R.promotion_decisions(_lookup(runs, registry, experiment))
 
 
 def promotion_decisions(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per candidate series: first, improved, rejected or failed."""
     t = Tables(spark, data_dir)
     return decisions_frame(t.run_history, t.model_registry, experiment).select(*REPORT_COLUMNS)
 
 
 def registry_next_versions(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The registry rows a promotion would append for first and improved series."""
     t = Tables(spark, data_dir)
     return R.registry_next_versions(decisions_frame(t.run_history, t.model_registry, experiment), t.model_registry)
 
@@ -142,20 +152,24 @@ def comparison_report(spark: SparkSession, data_dir: str, experiment: str = DEFA
 
 
 def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered versions whose run is missing from the run log or has no score."""
     t = Tables(spark, data_dir)
     return R.registry_orphans(t.model_registry, t.run_history)
 
 
 def champion_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered version with its run's experiment, model type and score."""
     t = Tables(spark, data_dir)
     return R.champion_lineage(t.model_registry, t.run_history)
 
 
 def stale_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that were opened and never closed."""
     return R.stale_runs(Tables(spark, data_dir).run_history)
 
 
 def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and model type: runs, finished runs, mean score and windows won."""
     return R.experiment_leaderboard(Tables(spark, data_dir).run_history)
 
 

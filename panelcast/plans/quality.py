@@ -10,29 +10,35 @@ from panelcast.sources.tables import Tables
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series-day keys repeated in any of the three daily tables, exact or conflicting."""
     t = Tables(spark, data_dir)
     return audits.duplicate_key_audit(t.sellout_timeseries, t.sellout_derived, t.sellout_raw)
 
 
 def unmatched_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows that no promotion calendar row matches on series and day."""
     t = Tables(spark, data_dir)
     return audits.unmatched_sales_rows(t.sellout_timeseries, t.sellout_derived)
 
 
 def spine_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing days inside each series' promotion calendar."""
     return audits.spine_date_gaps(Tables(spark, data_dir).sellout_timeseries)
 
 
 def store_sku_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes one seller uses in several stores."""
     return audits.store_sku_overlap(Tables(spark, data_dir).sellout_timeseries)
 
 
 def series_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar series: span, coverage, label days, zero days and repeated days."""
     t = Tables(spark, data_dir)
     return audits.series_quality_summary(t.sellout_timeseries, t.sellout_derived)
 
 
 def price_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows whose selling price exceeds the list price, with the excess."""
     return price_above_list(Tables(spark, data_dir).sellout_raw)
 
 
@@ -119,15 +125,18 @@ LEFT JOIN sd ON b.customer_id IS NOT DISTINCT FROM sd.customer_id AND b.store_id
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, mean units on promoted days against normal days."""
     t = Tables(spark, data_dir)
     return audits.promotion_lift(t.sellout_timeseries, t.sellout_derived)
 
 
 def stockout_runs(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
+    """Runs of consecutive all-zero sales days per series (at least ``min_days`` long)."""
     return audits.stockout_runs(Tables(spark, data_dir).sellout_derived, min_days)
 
 
 def discount_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion rows whose discount rate is not a fraction, with a percent-scale correction."""
     return audits.discount_rate_anomalies(Tables(spark, data_dir).sellout_timeseries)
 
 
