@@ -56,15 +56,24 @@ class Forest:
 
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
+        # Node indices fit 32 bits and feature numbers 16 bits; thresholds and
+        # leaf values stay 64-bit so stored forests predict exactly as fitted.
         np.savez_compressed(
-            buf, feature=self.feature, threshold=self.threshold, left=self.left, right=self.right, value=self.value, roots=self.roots
+            buf,
+            feature=self.feature.astype(np.int16),
+            threshold=self.threshold,
+            left=self.left.astype(np.int32),
+            right=self.right.astype(np.int32),
+            value=self.value,
+            roots=self.roots.astype(np.int32),
         )
         return buf.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Forest":
         z = np.load(io.BytesIO(data))
-        return cls(z["feature"], z["threshold"], z["left"], z["right"], z["value"], z["roots"])
+        idx = np.int64
+        return cls(z["feature"].astype(idx), z["threshold"], z["left"].astype(idx), z["right"].astype(idx), z["value"], z["roots"].astype(idx))
 
 
 def _stable_order_by_child(o: np.ndarray, child: np.ndarray, n_children: int) -> np.ndarray:

@@ -217,3 +217,20 @@ def test_resume_runs_only_pending_tasks(spark, sf0001):
     assert new.count() <= pending
     kept = after.join(spark.createDataFrame(before, after.schema).select("run_id"), "run_id", "left_semi")
     assert spark_rows(kept) == spark_rows(spark.createDataFrame(before, after.schema))
+
+
+def test_prepared_rows_do_not_depend_on_input_order_or_partitioning(spark, odd):
+    from panelcast.operators.prepare import prepare_frame
+    from panelcast.sources.tables import Tables
+    from panelcast.sources.tenants import tenant_lists
+
+    t = Tables(spark, odd)
+    c, s = tenant_lists(t.selection)
+    base = prepare_frame(t.sellout_timeseries, t.sellout_derived, c, s)
+    shuffled = prepare_frame(
+        t.sellout_timeseries.repartition(7).orderBy(F.rand(3)),
+        t.sellout_derived.repartition(5).orderBy(F.rand(4)),
+        c,
+        s,
+    )
+    assert spark_rows(base) == spark_rows(shuffled)
