@@ -72,7 +72,7 @@ def fit_family(rows: DataFrame, family: str, n_trees: int = 100) -> tuple[DataFr
         models = coefs.select(*FIT_KEY, "intercept", "coefficients", F.lit(None).cast("binary").alias("payload"), F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("error"))
         return preds, models
     if family == "mean":
-        preds, means = mean.fit_predict(rows, FIT_KEY)
+        preds, means = mean.fit_predict(rows, FIT_KEY, materialize=cut_lineage)
         models = means.select(*FIT_KEY, "intercept", "coefficients", F.lit(None).cast("binary").alias("payload"), F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("error"))
         return preds, models
     result = cut_lineage(grouped.fit_grouped(rows, FIT_KEY, family, n_trees=n_trees))
