@@ -216,3 +216,29 @@ def discount_rate_anomalies(promotions: DataFrame) -> DataFrame:
         F.when((r > 1) & (r <= 100), r / 100.0).alias("corrected_rate"),
         problem.alias("problem"),
     ).where(F.col("problem").isNotNull())
+
+
+def units_by_day_type(promotions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Mean recorded units per series and promotion day type, and its ratio to the series' normal days.
+
+    Day types: 0 normal, 1 campaign, 2 site-wide event, 3 eve of an event.
+    The join is the preparation join (null keys equal, repeats multiply);
+    rows without a real label or a day type are left out.  The ratio uses
+    the type-0 mean of the same series and is null when that mean is
+    missing or zero.
+    """
+    labelled = sales.where(is_valid_number("sellout_raw")).select(*DAY_KEY, "sellout_raw")
+    spine = promotions.select(*DAY_KEY, "promotion_day_type").where(F.col("promotion_day_type").isNotNull())
+    per_type = (
+        join_null_safe(spine, labelled, DAY_KEY, "inner")
+        .groupBy(*SERIES, "promotion_day_type")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("sellout_raw").alias("avg_units"))
+    )
+    normal = F.max(F.when(F.col("promotion_day_type") == 0, F.col("avg_units"))).over(Window.partitionBy(*SERIES))
+    return per_type.withColumn("__normal", normal).select(
+        *SERIES,
+        "promotion_day_type",
+        "n_rows",
+        "avg_units",
+        F.when(F.col("__normal") != 0, F.col("avg_units") / F.col("__normal")).alias("ratio_to_normal"),
+    )

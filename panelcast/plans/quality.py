@@ -180,3 +180,28 @@ SELECT customer_id, store_id, sku, forecast_dt, discount_rate,
 FROM sellout_timeseries
 WHERE discount_rate IS NOT NULL AND (isnan(discount_rate) OR discount_rate < 0 OR discount_rate > 1)
 """
+
+
+def promotion_day_type_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean units per series and promotion day type, against the series' normal days."""
+    t = Tables(spark, data_dir)
+    return audits.units_by_day_type(t.sellout_timeseries, t.sellout_derived)
+
+
+# Mean units per series and promotion day type, with the ratio to normal days.
+PROMOTION_DAY_TYPE_UNITS_SQL = """
+WITH j AS (
+  SELECT t.customer_id, t.store_id, t.sku, t.promotion_day_type, d.sellout_raw
+  FROM sellout_timeseries t JOIN sellout_derived d
+    ON t.customer_id IS NOT DISTINCT FROM d.customer_id AND t.store_id IS NOT DISTINCT FROM d.store_id
+   AND t.sku IS NOT DISTINCT FROM d.sku AND t.forecast_dt IS NOT DISTINCT FROM d.forecast_dt
+  WHERE t.promotion_day_type IS NOT NULL AND d.sellout_raw IS NOT NULL AND NOT isnan(d.sellout_raw)
+), g AS (
+  SELECT customer_id, store_id, sku, promotion_day_type, count(*) AS n_rows, avg(sellout_raw) AS avg_units
+  FROM j GROUP BY ALL
+)
+SELECT g.*, CASE WHEN n.avg_units <> 0 THEN g.avg_units / n.avg_units END AS ratio_to_normal
+FROM g LEFT JOIN g n
+  ON n.promotion_day_type = 0 AND g.customer_id IS NOT DISTINCT FROM n.customer_id
+ AND g.store_id IS NOT DISTINCT FROM n.store_id AND g.sku IS NOT DISTINCT FROM n.sku
+"""

@@ -34,6 +34,7 @@ CASES = {
     "promotion_lift": (quality.promotion_lift, quality.PROMOTION_LIFT_SQL),
     "stockout_runs": (quality.stockout_runs, quality.STOCKOUT_RUNS_SQL),
     "discount_rate_anomalies": (quality.discount_rate_anomalies, quality.DISCOUNT_RATE_ANOMALIES_SQL),
+    "promotion_day_type_units": (quality.promotion_day_type_units, quality.PROMOTION_DAY_TYPE_UNITS_SQL),
     "scan_order_lines": (orders.scan_order_lines, orders.SCAN_ORDER_LINES_SQL),
     "daily_order_counts": (orders.daily_order_counts, orders.DAILY_ORDER_COUNTS_SQL),
     "stream_daily_order_counts": (streaming_orders.stream_daily_order_counts, orders.DAILY_ORDER_COUNTS_SQL),
