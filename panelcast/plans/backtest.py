@@ -430,17 +430,21 @@ def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EX
     logged = spark.read.parquet(f"{out_dir}/predictions")
 
     def per_day(df: DataFrame) -> DataFrame:
-        return df.groupBy("run_id", "forecast_dt").agg(F.array_sort(F.collect_list("yhat")).alias("v"))
+        # Per run and day: count, sum, least and greatest prediction; combined
+        # map-side, so repeated days never gather into one list.
+        return df.groupBy("run_id", "forecast_dt").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("yhat").alias("s"), F.min("yhat").alias("lo"), F.max("yhat").alias("hi")
+        )
 
+    a, b = per_day(reloaded).alias("a"), per_day(logged).alias("b")
+    gap = F.greatest(
+        F.abs(F.col("a.s") - F.col("b.s")) / F.col("a.n"),
+        F.abs(F.col("a.lo") - F.col("b.lo")),
+        F.abs(F.col("a.hi") - F.col("b.hi")),
+    )
     diff = (
-        per_day(reloaded).alias("a")
-        .join(per_day(logged).alias("b"), ["run_id", "forecast_dt"], "full_outer")
-        .select(
-            "run_id",
-            F.when(F.size(F.col("a.v")) == F.size(F.col("b.v")),
-                   F.array_max(F.zip_with(F.col("a.v"), F.col("b.v"), lambda x, y: F.abs(x - y))))
-            .otherwise(F.lit(float("inf"))).alias("d"),
-        )
+        a.join(b, ["run_id", "forecast_dt"], "full_outer")
+        .select("run_id", F.when(F.col("a.n") == F.col("b.n"), gap).otherwise(F.lit(float("inf"))).alias("d"))
         .groupBy("run_id")
         .agg(F.max("d").alias("max_abs_diff"), F.count(F.lit(1)).alias("n_days"))
     )
