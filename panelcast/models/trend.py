@@ -3,8 +3,9 @@
 The model follows the additive decomposition of Taylor and Letham,
 *Forecasting at Scale* (2018): a linear trend whose slope may change at
 changepoints spread over the first 80% of the training history, plus
-Fourier terms of period 7 days (order 3) and 365.25 days (order 10, used
-when the history spans two years or more).  The fit is a penalized least
+Fourier terms of period 7 days (order 3, used when the history spans two
+weeks or more) and 365.25 days (order 10, used when it spans two years or
+more).  The fit is a penalized least
 squares: an L1 penalty on slope changes (solved by iteratively reweighted
 ridge steps) and an L2 penalty on seasonal terms.  Time and label are
 scaled per task; forecasts extend the last trend segment.
@@ -33,12 +34,13 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 
 class TrendSeasonal:
-    def __init__(self, t0, t_span, y_scale, changepoints, yearly, coef):
+    def __init__(self, t0, t_span, y_scale, changepoints, yearly, coef, weekly=True):
         self.t0 = float(t0)
         self.t_span = float(t_span)
         self.y_scale = float(y_scale)
         self.changepoints = np.asarray(changepoints, dtype="float64")
         self.yearly = bool(yearly)
+        self.weekly = bool(weekly)
         self.coef = np.asarray(coef, dtype="float64")
 
     def design(self, days: np.ndarray) -> np.ndarray:
@@ -47,7 +49,8 @@ class TrendSeasonal:
         if len(self.changepoints):
             cols.append(np.maximum(t[:, None] - self.changepoints[None, :], 0.0))
         parts = [np.column_stack(cols)]
-        parts.append(_fourier(days, 7.0, WEEKLY_ORDER))
+        if self.weekly:
+            parts.append(_fourier(days, 7.0, WEEKLY_ORDER))
         if self.yearly:
             parts.append(_fourier(days, 365.25, YEARLY_ORDER))
         return np.column_stack(parts)
@@ -60,14 +63,15 @@ class TrendSeasonal:
 
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
-        np.savez(buf, head=np.array([self.t0, self.t_span, self.y_scale, float(self.yearly)]), cp=self.changepoints, coef=self.coef)
+        head = np.array([self.t0, self.t_span, self.y_scale, float(self.yearly), float(self.weekly)])
+        np.savez(buf, head=head, cp=self.changepoints, coef=self.coef)
         return buf.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "TrendSeasonal":
         z = np.load(io.BytesIO(data))
         h = z["head"]
-        return cls(h[0], h[1], h[2], z["cp"], bool(h[3]), z["coef"])
+        return cls(h[0], h[1], h[2], z["cp"], bool(h[3]), z["coef"], weekly=bool(h[4]))
 
 
 def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8, counts: np.ndarray | None = None) -> TrendSeasonal:
@@ -95,7 +99,8 @@ def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8, cou
     else:
         cps = np.zeros(0)
     yearly = (days[-1] - days[0]) >= 730
-    model = TrendSeasonal(t0, span, y_scale, cps, yearly, np.zeros(1))
+    weekly = (days[-1] - days[0]) >= 14
+    model = TrendSeasonal(t0, span, y_scale, cps, yearly, np.zeros(1), weekly=weekly)
     X = model.design(days)
     ys = y / y_scale
     n_cp = len(cps)
