@@ -85,6 +85,17 @@ def interpolation_order(extra: list[str] | None = None, with_promotions: bool =
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+def _keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add a value column and a null flag per key, so plain equality on them is null-safe equality."""
+    names = []
+    for k in keys:
+        dtype = dict(df.dtypes)[k]
+        default = F.lit(dt.date(1970, 1, 1)) if dtype == "date" else F.lit("")
+        df = df.withColumn(f"__v_{k}", F.coalesce(F.col(k), default)).withColumn(f"__n_{k}", F.col(k).isNull())
+        names += [f"__v_{k}", f"__n_{k}"]
+    return df, names
+
+
 def prepare_frame(
     promotions: DataFrame,
     sales: DataFrame,
@@ -99,23 +110,35 @@ def prepare_frame(
     after the cutoff can only match a spine row that the cutoff removes, so
     filtering early is exact and lets the date predicate reach the scans.
     Interpolation runs after the cutoff, so later rows never fill earlier gaps.
+
+    The join runs on plain key columns that encode null-safe equality, and
+    the spine is clustered by the series part of the key.  When the session
+    allows co-partitioning on a subset of join keys
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``) the sales side
+    is shuffled to match, the join and the per-series windows share that one
+    partitioning, and the joined rows are not shuffled again.  A small sales
+    side is broadcast instead and only the spine moves.
     """
     spine = scan_promotions(promotions, customers, stores)
     sold = scan_sales(sales, customers, stores)
     if cutoff is not None:
         spine = filter_date_range(spine, "forecast_dt", end=cutoff)
         sold = filter_date_range(sold, "forecast_dt", end=cutoff)
-    joined = join_promotions_sales(spine, sold)
+    spine, key_cols = _keyed(spine, JOIN_KEYS)
+    sold, _ = _keyed(sold.select(*JOIN_KEYS, "sellout", "sellout_raw"), JOIN_KEYS)
+    series_cols = key_cols[:6]
+    joined = spine.repartition(*series_cols).join(sold.drop(*JOIN_KEYS), key_cols, "left")
     extra_order: list[str] = []
     if prices is not None:
         priced = scan_prices(prices, customers, stores)
         if cutoff is not None:
             priced = filter_date_range(priced, "forecast_dt", end=cutoff)
-        joined = left_join_null_safe(joined, priced.select(*JOIN_KEYS, *PRICE_COLUMNS), JOIN_KEYS)
+        priced, _ = _keyed(priced.select(*JOIN_KEYS, *PRICE_COLUMNS), JOIN_KEYS)
+        joined = joined.join(priced.drop(*JOIN_KEYS), key_cols, "left")
         extra_order = list(PRICE_COLUMNS)
     filled = interpolate_by_position(
         joined,
-        SERIES,
+        series_cols,
         interpolation_order(extra_order),
         ["sellout", "sellout_raw"],
     )
