@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from panelcast.session import ship_package
+from panelcast.session import new_work_dir, ship_package
 
 
 def whole_text(column: str):
@@ -18,6 +18,13 @@ def whole_text(column: str):
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows as a compressed table in the shared work folder, which also cuts their lineage."""
+    path = new_work_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
     """``mapInArrow`` with the package's own functions sent along with the task."""
     ship_package()

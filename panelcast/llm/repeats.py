@@ -32,8 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_batches, map_runs, whole_text
-from panelcast.session import cut_lineage
+from panelcast.llm.batches import map_batches, map_runs, stored, whole_text
 
 #: Length of a repeated string that counts, and of the strings that anchor it, in bytes.
 LENGTH, GRAM = 100, 32
@@ -232,8 +231,8 @@ def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc_id, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places").to_pylist(), strict=True):
-            text = text.as_py().encode()
-            for place in places:
+            text = text.as_py().encode() if places else b""
+            for place in places or ():
                 start, more = place["span"] >> 14, place["span"] >> 7 & 127
                 out.append((place["gram"], doc_id, start, more + 1, text[start : start + more + LENGTH]))
         gram, doc_id, start, windows, cut = zip(*out, strict=True) if out else ((),) * 5
@@ -266,13 +265,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), whole_text(text_col).alias("text"))
     found = map_batches(texts, find_anchors, ANCHORS).repartition(parts, "gram")
     ordered = found.sortWithinPartitions("gram", "context", "doc_id", "span")
-    settled = cut_lineage(map_batches(ordered, settle_anchors, ANCHORS))
+    settled = stored(map_batches(ordered, settle_anchors, ANCHORS).drop("context"))
 
-    # Both joins below read the same shuffled texts.
+    # Both joins below are outer ones, so that they read the same shuffled texts.
     dealt = texts.repartition(parts, "doc_id")
     unclear = settled.where(F.col("kind") == COMPARE)
     places = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "span")).alias("places"))
-    contexts = map_batches(dealt.join(places, "doc_id"), cut_contexts, "gram bigint, doc_id bigint, start bigint, windows bigint, bytes binary")
+    contexts = map_batches(dealt.join(places, "doc_id", "left"), cut_contexts, "gram bigint, doc_id bigint, start bigint, windows bigint, bytes binary")
     blocks = unclear.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
     compared = map_runs(
         contexts.join(blocks, "gram").withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks"))),
