@@ -200,6 +200,17 @@ def maximal_repeats(texts: list[bytes], windows: list[int]) -> Iterator[tuple[in
             stack.append((common, left))
 
 
+def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs ``(start, stop)`` without overlaps."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(runs):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(stop, out[-1][1]))
+        else:
+            out.append((start, stop))
+    return out
+
+
 def compare_contexts(table: pa.Table, starts: np.ndarray) -> pa.Table:
     """Repeats among the contexts of each anchor, as ``doc_id, start, length``.
 
@@ -210,18 +221,19 @@ def compare_contexts(table: pa.Table, starts: np.ndarray) -> pa.Table:
     blocks, texts = table.column("blocks").to_numpy(), table.column("bytes").to_pylist()
     out: list[tuple[int, int, int, bytes | None]] = []
     for begin, end in zip(starts.tolist(), [*starts[1:].tolist(), len(texts)], strict=True):
-        repeated = set()
+        gone: list[list[tuple[int, int]]] = [[] for _ in range(begin, end)]
         for length, members in maximal_repeats(texts[begin:end], windows[begin:end]):
             places = [(doc_ids[begin + n], firsts[begin + n] + i) for n, i in members]
             first = min(places)
-            out += [(*place, length, None) for place in places if place != first]
+            for (n, i), place in zip(members, places, strict=True):
+                if place != first:
+                    gone[n].append((i, i + length))
+        for n, repeats in enumerate(gone, begin):
+            out += [(doc_ids[n], firsts[n] + i, stop - i, None) for i, stop in merged(repeats)]
             if blocks[begin] > 1:
-                repeated.update((d, s + i) for d, s in places if (d, s) != first for i in range(length - LENGTH + 1))
-        if blocks[begin] > 1:
-            for n in range(begin, end):
-                for i in range(windows[n]):
-                    if (doc_ids[n], firsts[n] + i) not in repeated:
-                        out.append((doc_ids[n], firsts[n] + i, LENGTH, xxhash.xxh3_128_digest(texts[n][i : i + LENGTH])))
+                repeated = {i for start, stop in repeats for i in range(start, stop - LENGTH + 1)}
+                single = [i for i in range(windows[n]) if i not in repeated]
+                out += [(doc_ids[n], firsts[n] + i, LENGTH, xxhash.xxh3_128_digest(texts[n][i : i + LENGTH])) for i in single]
     doc_id, start, length, digest = zip(*out, strict=True) if out else ((), (), (), ())
     return pa.table({"doc_id": pa.array(doc_id, pa.int64()), "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "digest": pa.array(digest, pa.binary())})
 
