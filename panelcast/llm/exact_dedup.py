@@ -7,7 +7,8 @@ before the shuffle; a text that makes up a large share of all rows therefore
 reaches the grouping task once per input partition.
 
 Defined results: a null text counts as empty, and empty texts are copies of
-each other.  Rows that share both id and text are kept or dropped together.
+each other.  Rows that share both id and text are kept or dropped together, and
+``drop_copies`` leaves out rows without an id.
 Other columns play no part.
 """
 
@@ -27,18 +28,24 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(text, SPACE_RUNS, " ")
 
 
+def _hashed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    body = normalised(whole_text(text_col)).alias("_body")
+    return docs.select(F.col(f"`{id_col}`").alias(id_col), body).withColumn("_hash", F.unhex(F.md5("_body")))
+
+
+def _groups(texts: DataFrame, id_col: str) -> DataFrame:
+    """Groups of equal texts; rows with one hash are told apart by their bytes."""
+    return texts.groupBy("_hash", "_body").agg(F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+
+
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     ``keep_id`` is the smallest id among equal texts and ``text_sha256`` the
     digest of the normalised text.
     """
-    texts = docs.select(
-        F.col(f"`{id_col}`").alias(id_col), normalised(whole_text(text_col)).alias("_body")
-    ).withColumn("_hash", F.unhex(F.md5("_body")))
-    groups = texts.groupBy("_hash", "_body").agg(
-        F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    texts = _hashed(docs, id_col, text_col)
+    groups = _groups(texts, id_col)
     return texts.join(groups, ["_hash", "_body"]).select(
         id_col,
         "keep_id",
@@ -50,7 +57,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without copies: of equal texts the row with the smallest id stays."""
-    kept = copy_groups(docs, id_col, text_col).where("kept").select(id_col).distinct()
+    kept = _groups(_hashed(docs, id_col, text_col), id_col).select(F.col("keep_id").alias(id_col))
     return docs.join(kept, id_col, "left_semi")
 
 
