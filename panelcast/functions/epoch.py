@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: Instants beyond this many milliseconds don't fit a timestamp and give null.
+MAX_MS = 9_000_000_000_000_000
 
 
 def epoch_ms(text: Column | str) -> Column:
@@ -18,13 +20,17 @@ def epoch_ms(text: Column | str) -> Column:
     return text.try_cast("bigint")
 
 
+def _in_range(ms: Column) -> Column:
+    return F.when(ms.between(-MAX_MS, MAX_MS), ms)
+
+
 def epoch_ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(_in_range(ms))
 
 
 def epoch_ms_to_date(ms: Column) -> Column:
     """UTC calendar day of an epoch-millisecond instant (floor division, so pre-1970 works)."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(_in_range(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def year_month_text(d: Column) -> Column:

@@ -199,7 +199,9 @@ def fit_forest(
             best_gain[nb] = g[better]
             best_feat[nb] = f
             p = pos[better]
-            best_thr[nb] = (xs[p] + xs[p + 1]) / 2.0
+            # The midpoint of neighbouring doubles can round up to the larger one.
+            middle = (xs[p] + xs[p + 1]) / 2.0
+            best_thr[nb] = np.where(middle < xs[p + 1], middle, xs[p])
         # Gains above are sum^2/count of both sides; subtracting the node's own
         # term gives the reduction of squared error.
         node_base = np.full(n_nodes, np.inf)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from panelcast.schemas import FEATURES, LABEL
 from panelcast.session import ship_package
 
-# Eigenvalues of the covariance below this fraction of the largest are
+# Eigenvalues of the correlation matrix below this fraction of the largest are
 # treated as zero (the directions of constant or collinear features).
 RELATIVE_TOLERANCE = 1e-12
 
@@ -40,13 +40,25 @@ def moments(train: DataFrame, key: Sequence[str], features: Sequence[str] = FEAT
 
 
 def solve_min_norm(C: np.ndarray, c: np.ndarray) -> np.ndarray:
-    w, V = np.linalg.eigh(C)
-    top = float(w.max()) if len(w) else 0.0
-    keep = w > max(top * RELATIVE_TOLERANCE, 0.0) if top > 0 else np.zeros(len(w), dtype=bool)
-    if not keep.any():
-        return np.zeros(len(c))
-    Vk = V[:, keep]
-    return Vk @ ((Vk.T @ c) / w[keep])
+    """The shortest solution of ``C b = c`` for a covariance matrix ``C``.
+
+    Which directions carry information is judged on unit-variance features, so
+    a feature with a large scale does not hide the others.
+    """
+    scale = np.sqrt(np.diag(C))
+    varies = scale > 0
+    b = np.zeros(len(c))
+    if not varies.any():
+        return b
+    scale = scale[varies]
+    w, V = np.linalg.eigh(C[np.ix_(varies, varies)] / np.outer(scale, scale))
+    keep = w > w.max() * RELATIVE_TOLERANCE
+    solution = V[:, keep] @ ((V[:, keep].T @ (c[varies] / scale)) / w[keep]) / scale
+    if not keep.all():
+        free, _ = np.linalg.qr(V[:, ~keep] / scale[:, None])
+        solution = solution - free @ (free.T @ solution)
+    b[varies] = solution
+    return b
 
 
 def coefficients(mom: DataFrame, key: Sequence[str], n_features: int = len(FEATURES)) -> DataFrame:

@@ -3,11 +3,11 @@
 The model follows the additive decomposition of Taylor and Letham,
 *Forecasting at Scale* (2018): a linear trend whose slope may change at
 changepoints spread over the first 80% of the training history, plus
-Fourier terms of period 7 days (order 3, used when the history spans two
-weeks or more) and 365.25 days (order 10, used when it spans two years or
-more).  The fit is a penalized least
-squares: an L1 penalty on slope changes (solved by iteratively reweighted
-ridge steps) and an L2 penalty on seasonal terms.  Time and label are
+Fourier terms of period 7 days (order 3) and 365.25 days (order 10).  The fit
+is a penalized least squares: an L1 penalty on slope changes (solved by
+iteratively reweighted ridge steps) and an L2 penalty on seasonal terms, which
+grows smoothly as the history gets short against the period, so a few months
+of data hardly move the yearly terms.  Time and label are
 scaled per task; forecasts extend the last trend segment.
 """
 
@@ -17,12 +17,13 @@ import io
 
 import numpy as np
 
-DAY = 1.0
+WEEK, YEAR = 7.0, 365.25
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
 SEASONALITY_SCALE = 10.0
 TREND_SCALE = 5.0
+SHORT_HISTORY_PENALTY = 0.1
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 
@@ -34,13 +35,11 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 
 class TrendSeasonal:
-    def __init__(self, t0, t_span, y_scale, changepoints, yearly, coef, weekly=True):
+    def __init__(self, t0, t_span, y_scale, changepoints, coef):
         self.t0 = float(t0)
         self.t_span = float(t_span)
         self.y_scale = float(y_scale)
         self.changepoints = np.asarray(changepoints, dtype="float64")
-        self.yearly = bool(yearly)
-        self.weekly = bool(weekly)
         self.coef = np.asarray(coef, dtype="float64")
 
     def design(self, days: np.ndarray) -> np.ndarray:
@@ -48,12 +47,7 @@ class TrendSeasonal:
         cols = [np.ones_like(t), t]
         if len(self.changepoints):
             cols.append(np.maximum(t[:, None] - self.changepoints[None, :], 0.0))
-        parts = [np.column_stack(cols)]
-        if self.weekly:
-            parts.append(_fourier(days, 7.0, WEEKLY_ORDER))
-        if self.yearly:
-            parts.append(_fourier(days, 365.25, YEARLY_ORDER))
-        return np.column_stack(parts)
+        return np.column_stack([*cols, _fourier(days, WEEK, WEEKLY_ORDER), _fourier(days, YEAR, YEARLY_ORDER)])
 
     def predict_days(self, days: np.ndarray) -> np.ndarray:
         days = np.asarray(days, dtype="float64")
@@ -63,7 +57,7 @@ class TrendSeasonal:
 
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
-        head = np.array([self.t0, self.t_span, self.y_scale, float(self.yearly), float(self.weekly)])
+        head = np.array([self.t0, self.t_span, self.y_scale])
         np.savez(buf, head=head, cp=self.changepoints, coef=self.coef)
         return buf.getvalue()
 
@@ -71,7 +65,7 @@ class TrendSeasonal:
     def from_bytes(cls, data: bytes) -> "TrendSeasonal":
         z = np.load(io.BytesIO(data))
         h = z["head"]
-        return cls(h[0], h[1], h[2], z["cp"], bool(h[3]), z["coef"], weekly=bool(h[4]))
+        return cls(h[0], h[1], h[2], z["cp"], z["coef"])
 
 
 def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8, counts: np.ndarray | None = None) -> TrendSeasonal:
@@ -98,16 +92,16 @@ def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8, cou
         cps = np.unique((days[idx] - t0) / span)
     else:
         cps = np.zeros(0)
-    yearly = (days[-1] - days[0]) >= 730
-    weekly = (days[-1] - days[0]) >= 14
-    model = TrendSeasonal(t0, span, y_scale, cps, yearly, np.zeros(1), weekly=weekly)
+    model = TrendSeasonal(t0, span, y_scale, cps, np.zeros(1))
     X = model.design(days)
     ys = y / y_scale
     n_cp = len(cps)
     n_season = X.shape[1] - 2 - n_cp
     # Prior scales per coefficient: offset and slope, slope changes, seasonal terms.
     base = np.r_[np.full(2, 1.0 / TREND_SCALE**2), np.zeros(n_cp), np.full(n_season, 1.0 / SEASONALITY_SCALE**2)]
-    XtX = X.T @ (X * cw[:, None])
+    periods = np.r_[np.full(2 * WEEKLY_ORDER, WEEK), np.full(2 * YEARLY_ORDER, YEAR)]
+    short = np.r_[np.zeros(2 + n_cp), SHORT_HISTORY_PENALTY * n * (periods / span) ** 4]
+    XtX = X.T @ (X * cw[:, None]) + np.diag(short)
     Xty = X.T @ (ys * cw)
     coef = np.linalg.lstsq(XtX + np.diag(base + 1e-8), Xty, rcond=None)[0]
     sigma2 = max(float(np.sum(cw * (ys - X @ coef) ** 2) / n), 1e-6)

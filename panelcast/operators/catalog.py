@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import is_valid_number
-from panelcast.operators.joins import broadcast_if_bounded
 from panelcast.sources.tenants import TenantList, filter_tenants
 
 SERIES = ["customer_id", "store_id", "sku"]
@@ -105,11 +104,9 @@ def select_series(catalog: DataFrame, selection: DataFrame) -> DataFrame:
 
     One row per (catalog row, selecting row) pair with the catalog's model
     list and the selecting row's validation windows.  The selection is a
-    small hand-written table and is broadcast once its size is checked.
+    small hand-written table.
     """
-    sel = broadcast_if_bounded(
-        selection.select("customer_id", "store_id", "all", "sku_list", "validation_windows")
-    )
+    sel = selection.select("customer_id", "store_id", "all", "sku_list", "validation_windows")
     picked = F.coalesce(F.col("all"), F.lit(False)) | F.coalesce(F.array_contains(F.col("sku_list"), F.col("sku")), F.lit(False))
     return catalog.join(sel, ["customer_id", "store_id"], "inner").where(picked).select(
         *SERIES, "model_type", "validation_windows"

@@ -1,4 +1,4 @@
-"""Join helpers: null-safe equi-joins and size-checked broadcasts."""
+"""Join helpers: null-safe equi-joins."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast.  The check runs on a
-# bounded prefix (limit n + 1), so it costs at most one small job.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise leave it to the planner."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None

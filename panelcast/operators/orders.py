@@ -107,3 +107,40 @@ def orders_vs_sales(
 def dedup_order_lines(lines: DataFrame) -> DataFrame:
     """One row per (order_id, line_no); redelivered copies are dropped."""
     return lines.dropDuplicates(["order_id", "line_no"])
+
+
+#: Order times below this number are seconds, not milliseconds.
+FIRST_MILLISECONDS = 100_000_000_000
+LAST_MILLISECONDS = 253_402_300_799_999
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Distinct order lines with their ``sale_date`` and, for unusable lines, the ``reason``."""
+    number = F.when(F.col("order_created_at").rlike(r"^[0-9]+\z"), F.col("order_created_at").try_cast("bigint"))
+    ms = F.when(number < FIRST_MILLISECONDS, number * 1000).otherwise(number)
+    good = ms <= LAST_MILLISECONDS
+    reason = (
+        F.when(~F.coalesce(good, F.lit(False)), "unreadable order time")
+        .when(F.col("item").isNull(), "no item")
+        .when(F.col("item.sku").isNull(), "no product code")
+        .when(F.col("item.quantity").isNull(), "no quantity")
+    )
+    return lines.distinct().withColumn("sale_date", epoch_ms_to_date(F.when(good, ms))).withColumn("reason", reason)
+
+
+def daily_sales(lines: DataFrame) -> DataFrame:
+    """Orders, units and amounts per series, currency and day; missing amounts count as 0.
+
+    Lines are first summed per order, which combines before the shuffle, so a
+    hot product's lines are not gathered to count its orders.
+    """
+    amount = lambda c: F.coalesce(F.when(~F.isnan(c), c), F.lit(0.0))
+    key = ["customer_id", "store_id", F.col("item.sku").alias("sku"), "currency", "sale_date"]
+    per_order = lines.groupBy(*key, "order_id").agg(
+        F.sum(F.col("item.quantity").cast("bigint")).alias("units"),
+        F.sum(amount(F.col("item.quantity") * F.col("item.unit_price"))).alias("gross"),
+        F.sum(amount(F.col("discount_amount"))).alias("discounts"),
+    )
+    return per_order.groupBy("customer_id", "store_id", "sku", "currency", "sale_date").agg(
+        F.count("order_id").alias("orders"), *[F.sum(c).alias(c) for c in ("units", "gross", "discounts")]
+    )

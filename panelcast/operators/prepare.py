@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.values import nan_to_null
-from panelcast.operators.frames import filter_date_range
+from panelcast.operators.frames import filter_date_range, filter_series
 from panelcast.operators.interpolate import interpolate_by_position
 from panelcast.operators.joins import left_join_null_safe
 from panelcast.schemas import PRICE_COLUMNS
@@ -103,6 +103,7 @@ def prepare_frame(
     stores: TenantList,
     cutoff: dt.date | None = DEFAULT_CUTOFF,
     prices: DataFrame | None = None,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """Build the 14-column prepared dataset (plus the six price columns when ``prices`` is given).
 
@@ -110,6 +111,8 @@ def prepare_frame(
     after the cutoff can only match a spine row that the cutoff removes, so
     filtering early is exact and lets the date predicate reach the scans.
     Interpolation runs after the cutoff, so later rows never fill earlier gaps.
+    With ``series`` only the listed series are prepared; gaps are filled within
+    a series, so their rows are the same as in the whole dataset.
 
     The join runs on plain key columns that encode null-safe equality, and
     the spine is clustered by the series part of the key.  When the session
@@ -124,6 +127,8 @@ def prepare_frame(
     if cutoff is not None:
         spine = filter_date_range(spine, "forecast_dt", end=cutoff)
         sold = filter_date_range(sold, "forecast_dt", end=cutoff)
+    if series is not None:
+        spine, sold = filter_series(spine, series), filter_series(sold, series)
     spine, key_cols = _keyed(spine, JOIN_KEYS)
     sold, _ = _keyed(sold.select(*JOIN_KEYS, "sellout", "sellout_raw"), JOIN_KEYS)
     series_cols = key_cols[:6]

@@ -84,6 +84,7 @@ def series_candidates(winners: DataFrame) -> DataFrame:
     exchange or join.
     """
     order = F.struct(
+        text_date("test_end_dt").isNull().alias("unreadable"),
         (-F.unix_date(text_date("test_end_dt"))).alias("e"),
         F.unix_date(text_date("test_start_dt")).alias("s"),
         F.col("run_id").alias("r"),

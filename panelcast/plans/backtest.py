@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.identity import content_address
 from panelcast.functions.metrics import mape, mse
 from panelcast.models import grouped, linear, mean
 from panelcast.models.store import predict_from_store
@@ -48,8 +47,8 @@ class BacktestFrames:
 def backtest_frames(spark: SparkSession, data_dir: str, prepared: DataFrame | None = None) -> BacktestFrames:
     """Selected series, tasks, windows and the train/validation split over a prepared dataset."""
     t = Tables(spark, data_dir)
-    prepared = prepared if prepared is not None else prepared_frame(spark, data_dir)
     selected = cat.select_series(t.model_catalog, t.selection)
+    prepared = prepared if prepared is not None else prepared_frame(spark, data_dir, series=selected)
     tasks = T.expand_tasks(selected)
     windows = T.series_windows(selected)
     split = T.backtest_split(prepared, windows)
@@ -117,7 +116,11 @@ def run_records(
     fingerprint: str,
     started: dt.datetime,
 ) -> DataFrame:
-    """One run per distinct task: run-log columns plus details (mse, counts, window, error)."""
+    """One run per distinct task: run-log columns plus details (mse, counts, window, error).
+
+    A failed run's id also depends on the reason, which leaves the task's own
+    id free for the run that finishes later.
+    """
     stats = T.window_stats(f.split)
     j = (
         task_keys.join(stats, WINDOW_KEY, "left")
@@ -133,8 +136,9 @@ def run_records(
         .when(F.col("__fit_status") != "FINISHED", F.col("__fit_error"))
     )
     finished = error.isNull()
+    own_id = run_id_expr(experiment, fingerprint)
     return j.select(
-        run_id_expr(experiment, fingerprint).alias("run_id"),
+        F.when(finished, own_id).otherwise(F.md5(F.concat(own_id, error))).alias("run_id"),
         F.lit(experiment).alias("experiment"),
         F.when(finished, F.lit("FINISHED")).otherwise(F.lit("FAILED")).alias("status"),
         F.lit(started).cast("timestamp").alias("start_time"),
@@ -217,23 +221,13 @@ def _mean_baseline(f: BacktestFrames) -> tuple[DataFrame, DataFrame]:
     return fit_family(rows, "mean")
 
 
-def mean_baseline_scores(f: BacktestFrames) -> DataFrame:
-    """Per (series, window): the mean forecast, validation size, MSE and MAPE."""
-    preds, models = _mean_baseline(f)
-    scores = task_scores(preds)
-    return (
-        scores.join(models.select(*FIT_KEY, F.col("intercept").alias("yhat")), FIT_KEY, "inner")
-        .select(*WINDOW_KEY, "yhat", F.col("n_scored").cast("bigint").alias("n_val"), "mse", "mape")
-    )
-
-
 def backtest_mean_baseline(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, out_dir: str | None = None) -> DataFrame:
     """Constant mean forecast per selected series and window, scored; runs and predictions are logged."""
     out_dir = out_dir or new_work_dir(spark, "backtest")
     prepared = prepare_dataset(spark, data_dir, out_dir=out_dir, export_csv=False)
     f = backtest_frames(spark, data_dir, prepared)
-    paths = _log_backtest(spark, f, ["mean"], experiment, out_dir)
-    preds = spark.read.parquet(paths["predictions"])
+    paths, own = _log_backtest(spark, f, ["mean"], experiment, out_dir)
+    preds = spark.read.parquet(paths["predictions"]).join(own, "run_id", "left_semi")
     return preds.groupBy(*WINDOW_KEY).agg(
         F.first("yhat").alias("yhat"),
         F.count(F.lit(1)).alias("n_val"),
@@ -261,8 +255,8 @@ def _family_job(spark: SparkSession, data_dir: str, family: str, experiment: str
     out_dir = out_dir or new_work_dir(spark, "backtest")
     prepared = prepare_dataset(spark, data_dir, out_dir=out_dir, export_csv=False)
     f = backtest_frames(spark, data_dir, prepared)
-    paths = _log_backtest(spark, f, [family], experiment, out_dir)
-    preds = spark.read.parquet(paths["predictions"])
+    paths, own = _log_backtest(spark, f, [family], experiment, out_dir)
+    preds = spark.read.parquet(paths["predictions"]).join(own, "run_id", "left_semi")
     return preds.select(*WINDOW_KEY, "model_type", "forecast_dt", "y", "yhat")
 
 
@@ -296,9 +290,11 @@ def _without_logged(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
     return df.join(spark.read.parquet(table).select("run_id"), "run_id", "left_anti")
 
 
-def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], experiment: str, out_dir: str, task_filter: DataFrame | None = None) -> dict[str, str]:
+def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], experiment: str, out_dir: str, task_filter: DataFrame | None = None) -> tuple[dict[str, str], DataFrame]:
     """Fit the families, then append predictions, models, run details and runs under ``out_dir``.
 
+    Returns the tables' paths and the ids of this job's runs, logged now or before.
+
     Run ids are a function of the task and the data fingerprint, so every
     table skips the runs it already holds, and the run log, written last,
     is the commit point of the whole job.
@@ -324,20 +320,22 @@ def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], e
         keys_all = keys if keys_all is None else keys_all.unionByName(keys)
 
     paths = {k: f"{out_dir}/{k}" for k in ("runs", "run_details", "predictions", "models")}
-    runs = run_records(f, keys_all.distinct(), task_scores(preds_all), models_all, experiment, fingerprint, started)
-    runs = cut_lineage(_without_logged(spark, runs, paths["runs"]).dropDuplicates(["run_id"]))
+    records = run_records(f, keys_all.distinct(), task_scores(preds_all), models_all, experiment, fingerprint, started)
+    records = cut_lineage(records.dropDuplicates(["run_id"]))
+    finished = records.where(F.col("status") == "FINISHED").select("run_id")
+    runs = cut_lineage(_without_logged(spark, records, paths["runs"]))
     _without_logged(spark, preds_all.withColumn("run_id", run_id), paths["predictions"]).write.mode("append").parquet(
         paths["predictions"]
     )
     (
-        _without_logged(spark, models_all.withColumn("run_id", run_id), paths["models"])
+        _without_logged(spark, models_all.withColumn("run_id", run_id).join(finished, "run_id", "left_semi"), paths["models"])
         .withColumn("features", F.array(*[F.lit(c) for c in T.FEATURES]))
         .write.mode("append")
         .parquet(paths["models"])
     )
     _without_logged(spark, runs.select(*RUN_DETAIL_COLUMNS), paths["run_details"]).write.mode("append").parquet(paths["run_details"])
     runs.select(*RUN_LOG_COLUMNS).write.mode("append").parquet(paths["runs"])
-    return paths
+    return paths, records.select("run_id")
 
 
 def run_backtest(
@@ -349,13 +347,13 @@ def run_backtest(
 ) -> DataFrame:
     """The whole backtest: prepare, select, expand, split, fit every family, log everything.
 
-    Returns this experiment's runs from the run log, with their details.
+    Returns this job's runs from the run log, with their details.
     """
     out_dir = out_dir or new_work_dir(spark, "backtest")
     prepared = prepare_dataset(spark, data_dir, out_dir=out_dir)
     f = backtest_frames(spark, data_dir, prepared)
-    paths = _log_backtest(spark, f, families or ALL_FAMILIES, experiment, out_dir)
-    runs = spark.read.schema(RUN_HISTORY).parquet(paths["runs"]).where(F.col("experiment") == experiment)
+    paths, own = _log_backtest(spark, f, families or ALL_FAMILIES, experiment, out_dir)
+    runs = spark.read.schema(RUN_HISTORY).parquet(paths["runs"]).join(own, "run_id", "left_semi")
     details = spark.read.parquet(paths["run_details"]).drop("experiment")
     return runs.join(details, "run_id", "left")
 
@@ -364,15 +362,16 @@ def runs_append(spark: SparkSession, data_dir: str, experiment: str = "bt_mean_b
     """Append mean-baseline runs to a copy of the run history; a retry adds nothing twice."""
     out_dir = out_dir or new_work_dir(spark, "runs-append")
     log_path = f"{out_dir}/runs"
-    Tables(spark, data_dir).run_history.write.mode("errorifexists").parquet(log_path)
+    if not path_exists(spark, log_path):
+        Tables(spark, data_dir).run_history.write.parquet(log_path)
     prepared = prepare_dataset(spark, data_dir, out_dir=out_dir, export_csv=False)
     f = backtest_frames(spark, data_dir, prepared)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     fingerprint = dataset_fingerprint(prepared).first()["fingerprint"]
     preds, models = _mean_baseline(f)
     keys = f.windows.withColumn("model_type", F.lit(MEAN_BASELINE))
-    scores = mean_baseline_scores(f).select(*WINDOW_KEY)
-    runs = run_records(f, keys.join(scores, WINDOW_KEY, "left_semi"), task_scores(preds), models, experiment, fingerprint, started)
+    scores = cut_lineage(task_scores(preds))
+    runs = run_records(f, keys.join(scores, WINDOW_KEY, "left_semi"), scores, models, experiment, fingerprint, started)
     append_runs(spark, runs, log_path)
     log = spark.read.schema(RUN_HISTORY).parquet(log_path)
     return log.select("run_id", "experiment", "status", *SERIES, "model_type", "test_start_dt", "test_end_dt", "mape")
@@ -403,31 +402,31 @@ def run_pending(spark: SparkSession, data_dir: str, experiment: str, run_log: st
     f = backtest_frames(spark, data_dir, prepared)
     history = spark.read.schema(RUN_HISTORY).parquet(run_log) if path_exists(spark, run_log) else Tables(spark, data_dir).run_history
     pending = cut_lineage(pending_tasks(f.tasks, f.split, history, experiment))
-    paths = _log_backtest(spark, f, ALL_FAMILIES, experiment, out_dir, task_filter=pending)
-    new_runs = spark.read.schema(RUN_HISTORY).parquet(paths["runs"])
+    paths, own = _log_backtest(spark, f, ALL_FAMILIES, experiment, out_dir, task_filter=pending)
+    new_runs = spark.read.schema(RUN_HISTORY).parquet(paths["runs"]).join(own, "run_id", "left_semi")
     return append_runs(spark, new_runs, run_log)
 
 
 def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, out_dir: str | None = None) -> DataFrame:
     """Backtest every family, save each run's fitted model keyed by run_id, load the store back and re-score.
 
-    Each stored model predicts its run's validation rows again; ``max_abs_diff``
-    compares those predictions with the ones logged at fitting time, so a
-    model that does not survive the round trip shows up at once.
+    Each stored model predicts its run's validation rows again; ``same`` tells
+    whether those predictions equal the ones logged at fitting time, so a model
+    that does not survive the round trip shows up at once.
     """
     out_dir = out_dir or new_work_dir(spark, "model-store")
-    run_backtest(spark, data_dir, experiment, out_dir=out_dir)
+    f = backtest_frames(spark, data_dir, prepare_dataset(spark, data_dir, out_dir=out_dir, export_csv=False))
+    paths, own = _log_backtest(spark, f, ALL_FAMILIES, experiment, out_dir)
+
     def stored_models() -> DataFrame:
-        return spark.read.parquet(f"{out_dir}/models").where(F.col("status") == "FINISHED")
+        return spark.read.parquet(paths["models"]).join(own, "run_id", "left_semi")
 
-    prepared = spark.read.parquet(f"{out_dir}/snapshots")
-    f = backtest_frames(spark, data_dir, prepared)
     rows = f.split.where(T.usable() & (F.col("split") == T.VALIDATION)).join(
         stored_models().select("run_id", *FIT_KEY), WINDOW_KEY, "inner"
     )
     reloaded = predict_from_store(rows, stored_models())
     models = stored_models()
-    logged = spark.read.parquet(f"{out_dir}/predictions")
+    logged = spark.read.parquet(paths["predictions"]).join(own, "run_id", "left_semi")
 
     def per_day(df: DataFrame) -> DataFrame:
         # Per run and day: count, sum, least and greatest prediction; combined
@@ -437,25 +436,12 @@ def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EX
         )
 
     a, b = per_day(reloaded).alias("a"), per_day(logged).alias("b")
-    gap = F.greatest(
-        F.abs(F.col("a.s") - F.col("b.s")) / F.col("a.n"),
-        F.abs(F.col("a.lo") - F.col("b.lo")),
-        F.abs(F.col("a.hi") - F.col("b.hi")),
-    )
-    diff = (
-        a.join(b, ["run_id", "forecast_dt"], "full_outer")
-        .select("run_id", F.when(F.col("a.n") == F.col("b.n"), gap).otherwise(F.lit(float("inf"))).alias("d"))
-        .groupBy("run_id")
-        .agg(F.max("d").alias("max_abs_diff"), F.count(F.lit(1)).alias("n_days"))
-    )
-    return models.join(diff, "run_id", "left").select(
-        "run_id", *FIT_KEY, "family", "status", "features", "intercept", "coefficients",
-        F.length("payload").alias("payload_bytes"), "payload",
-        F.md5("payload").alias("payload_md5"),
-        content_address(F.md5("payload")).alias("payload_address"),
-        "n_days",
-        F.coalesce("max_abs_diff", F.lit(0.0)).alias("max_abs_diff"),
-    )
+    equal = F.col("a.n") == F.col("b.n")
+    for c in ("s", "lo", "hi"):
+        equal = equal & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= 1e-9 * F.abs(F.col(f"b.{c}")))
+    same = a.join(b, ["run_id", "forecast_dt"], "full_outer").groupBy("run_id").agg(F.min(F.coalesce(equal, F.lit(False))).alias("same"))
+    scores = reloaded.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_val"), mse(F.col("y"), F.col("yhat")).alias("mse"))
+    return models.join(scores, "run_id").join(same, "run_id").select("run_id", *FIT_KEY, "n_val", "mse", "same")
 
 
 # ---------------------------------------------------------------- DuckDB statements used in tests

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import orders as O
+from panelcast.session import new_work_dir
 from panelcast.sources.tables import Tables
 from panelcast.sources.tenants import TenantList, tenant_lists
 
@@ -28,6 +30,18 @@ def daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.daily_order_counts(scan_order_lines(spark, data_dir))
 
 
+def daily_sales_from_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily sales per series rebuilt from the order lines, written as a table.
+
+    Lines that can't be placed go to the table ``quarantine`` beside it, with the reason.
+    """
+    out_dir = out_dir or new_work_dir(spark, "daily-sales")
+    lines = O.checked_lines(Tables(spark, data_dir).integrated_orders_item)
+    lines.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine")
+    O.daily_sales(lines.where(F.col("reason").isNull())).write.parquet(f"{out_dir}/daily_sales")
+    return spark.read.parquet(f"{out_dir}/daily_sales")
+
+
 def order_month_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines loaded into a month partition other than their order month, per pair of months."""
     return O.order_month_partition_audit(Tables(spark, data_dir).integrated_orders_item)

@@ -40,12 +40,13 @@ def prepared_frame(
     customers: TenantList | None = None,
     stores: TenantList | None = None,
     with_prices: bool = False,
+    series: DataFrame | None = None,
 ) -> DataFrame:
-    """The prepared dataset as a lazy plan (nothing written)."""
+    """The prepared dataset, or only the listed series of it, as a lazy plan (nothing written)."""
     t = Tables(spark, data_dir)
     c, s = _tenants(t, customers, stores)
     return prep.prepare_frame(
-        t.sellout_timeseries, t.sellout_derived, c, s, cutoff, prices=t.sellout_raw if with_prices else None
+        t.sellout_timeseries, t.sellout_derived, c, s, cutoff, prices=t.sellout_raw if with_prices else None, series=series
     )
 
 
@@ -76,6 +77,32 @@ def prepare_dataset(
     return snap
 
 
+def compare_versions(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Per series, the rows that only one of two dataset versions has, counting repeats.
+
+    Both versions are summed as +1 and -1 per distinct row, so equal rows cancel
+    out before anything is compared.
+    """
+    signed = new.withColumn("balance", F.lit(1)).unionByName(old.withColumn("balance", F.lit(-1)))
+    rest = signed.groupBy(*PREPARED.names).agg(F.sum("balance").alias("balance")).where("balance != 0")
+    return rest.groupBy("customer_id", "store_id", "sku").agg(
+        F.sum(F.greatest("balance", F.lit(0))).alias("added"),
+        F.sum(F.greatest(-F.col("balance"), F.lit(0))).alias("removed"),
+        F.min("forecast_dt").alias("first_dt"),
+    )
+
+
+def dataset_version_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What another month of data changed in the prepared dataset, per series.
+
+    Stores the dataset up to two cutoffs as two labelled versions and compares them.
+    """
+    out_dir = out_dir or new_work_dir(spark, "versions")
+    cutoffs = {"new": prep.DEFAULT_CUTOFF, "old": dt.date(2025, 1, 1)}
+    new, old = (prepare_dataset(spark, data_dir, label, out_dir, cutoff, export_csv=False) for label, cutoff in cutoffs.items())
+    return compare_versions(new, old)
+
+
 def prepare_dataset_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared dataset widened with the six daily price columns."""
     return prepared_frame(spark, data_dir, with_prices=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from panelcast.operators import runs as R
-from panelcast.schemas import MODEL_REGISTRY
+from panelcast.schemas import MODEL_REGISTRY, RUN_HISTORY
 from panelcast.session import cut_lineage, new_work_dir
 from panelcast.sources import files
 from panelcast.sources.tables import Tables
@@ -109,14 +109,18 @@ def promote(
     registry = spark.read.schema(MODEL_REGISTRY).parquet(registry_path)
     decisions = cut_lineage(decisions_frame(runs, registry, experiment))
     when = promoted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # The series mean score is recorded on the chosen run.
-    decisions.select(
+    # The series mean score is recorded on the chosen run, once.
+    notes_path = f"{out_dir}/run_annotations"
+    notes = decisions.select(
         "run_id",
         F.lit(experiment).alias("experiment"),
         F.lit("avg_mape").alias("key"),
         F.col("new_metric").cast("string").alias("value"),
         F.lit(when).cast("timestamp").alias("logged_at"),
-    ).write.mode("append").parquet(f"{out_dir}/run_annotations")
+    )
+    if files.path_exists(spark, notes_path):
+        notes = cut_lineage(notes.join(spark.read.parquet(notes_path), ["run_id", "experiment", "key", "value"], "left_anti"))
+    notes.write.mode("append").parquet(notes_path)
     new_versions = cut_lineage(R.registry_next_versions(decisions, registry, F.lit(when)))
     new_versions.select(*[f.name for f in MODEL_REGISTRY.fields]).write.mode("append").parquet(registry_path)
     report = decisions.select(*REPORT_COLUMNS)
@@ -130,14 +134,47 @@ def select_and_promote(
     experiment: str = DEFAULT_EXPERIMENT,
     out_dir: str | None = None,
     registry_path: str | None = None,
+    run_log: str | None = None,
 ) -> DataFrame:
-    """Whole promotion job on the run history and a working copy of the registry."""
+    """Whole promotion job on a run log and a registry.
+
+    Without ``run_log``, for example the ``runs`` table of a backtest, the run
+    history is read; without ``registry_path`` a working copy of the registry
+    in ``out_dir`` is used.
+    """
     t = Tables(spark, data_dir)
     out_dir = out_dir or new_work_dir(spark, "promotion")
     if registry_path is None:
         registry_path = f"{out_dir}/registry"
-        t.model_registry.write.mode("errorifexists").parquet(registry_path)
-    return promote(spark, t.run_history, registry_path, experiment, out_dir)
+        if not files.path_exists(spark, registry_path):
+            t.model_registry.write.parquet(registry_path)
+    runs = spark.read.schema(RUN_HISTORY).parquet(run_log) if run_log else t.run_history
+    return promote(spark, runs, registry_path, experiment, out_dir)
+
+
+def annotated_runs(runs: DataFrame, annotations: DataFrame) -> DataFrame:
+    """A run log in which chosen runs carry the latest recorded series mean score as ``avg_mape``."""
+    latest = annotations.where(F.col("key") == "avg_mape").groupBy("run_id").agg(F.max_by("value", "logged_at").alias("noted"))
+    return runs.join(latest, "run_id", "left").withColumn("avg_mape", F.coalesce("noted", "avg_mape")).select(runs.columns)
+
+
+def annotate_chosen_runs(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, out_dir: str | None = None) -> DataFrame:
+    """Note each series' mean winner score on its chosen run, and read the run log back.
+
+    Notes are kept beside the log, one per run, and replaced by later ones when
+    the log is read; log rows are never rewritten.
+    """
+    runs = Tables(spark, data_dir).run_history
+    path = f"{out_dir or new_work_dir(spark, 'annotations')}/run_annotations"
+    notes = R.series_candidates(R.window_winners(runs, experiment)).select(
+        "run_id", F.lit("avg_mape").alias("key"), F.col("avg_mape").cast("string").alias("value"), F.current_timestamp().alias("logged_at")
+    )
+    notes.write.mode("append").parquet(path)
+    score = F.col("avg_mape").try_cast("double")
+    finite = ~F.isnan(score) & (F.abs(score) != float("inf"))
+    return annotated_runs(runs, spark.read.parquet(path)).select(
+        "run_id", "experiment", "status", "customer_id", "store_id", "sku", "model_type", "mape", F.when(finite, score).alias("avg_mape")
+    )
 
 
 REPORT_TEXT_SCHEMA = Ty.StructType([Ty.StructField(c, Ty.StringType()) for c in REPORT_COLUMNS])
@@ -147,8 +184,9 @@ def comparison_report(spark: SparkSession, data_dir: str, experiment: str = DEFA
     """The decision report as people read it: one CSV file with a header, absent scores as NA."""
     out_dir = out_dir or new_work_dir(spark, "report")
     path = f"{out_dir}/comparison"
-    files.write_csv(promotion_decisions(spark, data_dir, experiment), path, single_file=True, null_value="NA")
-    return spark.read.schema(REPORT_TEXT_SCHEMA).option("header", True).csv(path)
+    decisions = cut_lineage(promotion_decisions(spark, data_dir, experiment))
+    files.write_csv(decisions, path, single_file=True, null_value="NA")
+    return spark.read.schema(REPORT_TEXT_SCHEMA).option("header", True).option("multiLine", True).options(**files.EXACT_TEXT).csv(path)
 
 
 def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

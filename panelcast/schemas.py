@@ -149,6 +149,23 @@ MODEL_REGISTRY = _struct(
     ("creation_time", _ts),
 )
 
+_array = lambda t: T.ArrayType(t, True)
+_node = _struct(("feature", _i), ("threshold", _d), ("left", _i), ("right", _i), ("value", _d))
+
+# Models of finished runs; only the columns of a row's family are filled.
+FITTED_MODELS = _struct(
+    ("run_id", _s),
+    ("family", _s),
+    ("intercept", _d),
+    ("coefficients", _array(_d)),
+    ("origin_dt", _dt),
+    ("slope", _d),
+    ("weekday_effects", _array(_d)),
+    ("month_effects", _array(_d)),
+    ("roots", _array(_i)),
+    ("nodes", _array(_node)),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "sellout_timeseries": SELLOUT_TIMESERIES,
     "sellout_derived": SELLOUT_DERIVED,
@@ -159,6 +176,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "selection": SELECTION,
     "run_history": RUN_HISTORY,
     "model_registry": MODEL_REGISTRY,
+    "fitted_models": FITTED_MODELS,
 }
 
 # The prepared modelling dataset: 14 columns in this order.

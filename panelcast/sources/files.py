@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Text keeps its outer white space and line breaks.  A file with line breaks in
+# fields can't be split for reading, so exports consist of files of bounded size.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, null_value: str | None = None, mode: str = "errorifexists") -> str:
     """CSV with a header row and no index column.
 
@@ -26,7 +32,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, null_value: s
     ``single_file`` streams all rows through one writer task, for small reports.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode).option("header", True)
+    writer = out.write.mode(mode).option("header", True).options(**EXACT_TEXT)
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", CSV_FILE_ROWS)
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
@@ -44,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: s
     Unquoted empty fields are null and quoted empty fields are empty text,
     the way ``write_csv`` wrote them.
     """
-    reader = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+    reader = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("multiLine", True).options(**EXACT_TEXT)
     reader = reader.option("nullValue", null_value if null_value is not None else _NO_NULL_TEXT)
     return reader.csv(path)
 

@@ -14,42 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import broadcast_if_bounded
+TenantList = Sequence[str] | None
 
-# Tenant lists up to this size become literal IN lists, which reach the
-# Parquet scan as pushed filters; longer lists are applied as semi joins.
-MAX_LITERAL_TENANTS = 5_000
 
-TenantList = Sequence[str] | DataFrame | None
+def distinct_values(df: DataFrame, column: str) -> list[str]:
+    """The distinct non-null values of a column of a small table."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
-def distinct_values(df: DataFrame, column: str, max_values: int = MAX_LITERAL_TENANTS) -> list[str] | None:
-    """The distinct non-null values of a small column, or None when there are too many."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        return None
-    return sorted(r[0] for r in rows)
+def tenant_lists(selection: DataFrame) -> tuple[list[str], list[str]]:
+    """Customer and store lists named by the selection, a hand-written table that does not grow.
 
-
-def tenant_lists(selection: DataFrame) -> tuple[TenantList, TenantList]:
-    """Customer and store lists named by the selection table."""
-    c = distinct_values(selection, "customer_id")
-    s = distinct_values(selection, "store_id")
-    c_list: TenantList = c if c is not None else selection.select("customer_id").distinct()
-    s_list: TenantList = s if s is not None else selection.select("store_id").distinct()
-    return c_list, s_list
+    They become literal ``IN`` lists, which reach the Parquet scan as pushed filters.
+    """
+    return distinct_values(selection, "customer_id"), distinct_values(selection, "store_id")
 
 
-def _membership(df: DataFrame, column: str, values: TenantList) -> tuple[DataFrame, Column | None]:
+def _membership(column: str, values: TenantList) -> Column:
     if values is None:
-        return df, None
-    if isinstance(values, DataFrame):
-        keys = broadcast_if_bounded(values.select(F.col(values.columns[0]).alias(column)).distinct())
-        return df.join(keys, column, "left_semi"), None
-    vals = list(values)
-    if not vals:
-        return df, F.lit(False)
-    return df, F.col(column).isin(vals)
+        return F.lit(True)
+    return F.col(column).isin(list(values)) if values else F.lit(False)
 
 
 def filter_tenants(
@@ -63,9 +47,4 @@ def filter_tenants(
 
     ``None`` means no restriction on that column; an empty list passes nothing.
     """
-    out, c_cond = _membership(df, customer_col, customers)
-    out, s_cond = _membership(out, store_col, stores)
-    for cond in (c_cond, s_cond):
-        if cond is not None:
-            out = out.where(cond)
-    return out
+    return df.where(_membership(customer_col, customers) & _membership(store_col, stores))

@@ -200,9 +200,9 @@ def test_prepare_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
 def test_stored_models_predict_what_was_logged(spark, sf001):
     out = scratch()
     store = backtest.model_store(spark, sf001, out_dir=out).collect()
-    assert store and {r.family for r in store} >= {"linear", "forest", "trend_seasonal"}
-    assert all(r.max_abs_diff < 1e-9 for r in store if r.n_days)
-    assert any(r.n_days for r in store if r.family == "forest")
+    assert store and {r.model_type for r in store} >= {"linear_regression", "random_forest", "prophet_test"}
+    runs = {r.run_id: r for r in spark.read.parquet(f"{out}/run_details").collect()}
+    assert all(r.same and r.n_val > 0 and abs(r.mse - runs[r.run_id].mse) <= 1e-6 * max(1, r.mse) for r in store)
 
 
 def test_resume_runs_only_pending_tasks(spark, sf0001):
@@ -214,7 +214,7 @@ def test_resume_runs_only_pending_tasks(spark, sf0001):
     new = backtest.run_pending(spark, sf0001, "bt_2025_02_multi", log, out_dir=out + "/work")
     after = spark.read.parquet(log)
     assert after.count() == len(before) + new.count()
-    assert new.count() <= pending
+    assert 0 < new.count() <= pending
     kept = after.join(spark.createDataFrame(before, after.schema).select("run_id"), "run_id", "left_semi")
     assert spark_rows(kept) == spark_rows(spark.createDataFrame(before, after.schema))
 
