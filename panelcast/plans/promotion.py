@@ -128,6 +128,14 @@ def promote(
     return report
 
 
+def known_runs(tables: Tables, run_log: str | None = None) -> DataFrame:
+    """The run history together with the runs of another log; a run in both is taken from the log."""
+    if run_log is None:
+        return tables.run_history
+    log = tables.spark.read.schema(RUN_HISTORY).parquet(run_log)
+    return log.unionByName(tables.run_history.join(log.select("run_id"), "run_id", "left_anti"))
+
+
 def select_and_promote(
     spark: SparkSession,
     data_dir: str,
@@ -138,8 +146,8 @@ def select_and_promote(
 ) -> DataFrame:
     """Whole promotion job on a run log and a registry.
 
-    Without ``run_log``, for example the ``runs`` table of a backtest, the run
-    history is read; without ``registry_path`` a working copy of the registry
+    ``run_log``, for example the ``runs`` table of a backtest, adds its runs to
+    the run history, which holds the scores of earlier champions; without ``registry_path`` a working copy of the registry
     in ``out_dir`` is used.
     """
     t = Tables(spark, data_dir)
@@ -148,7 +156,7 @@ def select_and_promote(
         registry_path = f"{out_dir}/registry"
         if not files.path_exists(spark, registry_path):
             t.model_registry.write.parquet(registry_path)
-    runs = spark.read.schema(RUN_HISTORY).parquet(run_log) if run_log else t.run_history
+    runs = known_runs(t, run_log)
     return promote(spark, runs, registry_path, experiment, out_dir)
 
 
