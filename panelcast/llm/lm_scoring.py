@@ -1,15 +1,16 @@
 """Score documents with a stupid-backoff n-gram model counted on the corpus.
 
-The vocabulary holds the words that make up at least one part in
-``VOCABULARY`` of the corpus, which bounds it; all other words count as one
-unknown word.  Documents are dealt into blocks.  Each block's distinct n-grams
-are summed per n-gram into count tables that are partitioned by the n-gram,
-joined back to the blocks that asked for them, and the scores are summed per
-document there.  A block asks once for an n-gram however often it holds it.
+Every n-gram of every text is counted, single words included, so the count
+tables grow with the corpus.  Documents are dealt into blocks.  The distinct
+n-grams of each block are summed into count tables that are partitioned by the
+n-gram's 64-bit hash, and joined back to the blocks that hold them; there the
+scores are summed per document.  However often a block holds an n-gram, it
+sends few rows for it, so a frequent word makes no hot key.
 
 An n-gram seen in other text scores its count over that of its first words,
 otherwise ``BACKOFF`` times the score without its first word.  A document's
-own occurrences don't count, so no text vouches for itself.
+own occurrences don't count, so no text vouches for itself.  A word that no
+other text has scores as if it had been seen once.
 
 Defined results: a null or empty text has no words and the score null.  Ids
 are unique.
@@ -17,63 +18,53 @@ are unique.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_batches, whole_text
-from panelcast.session import cut_lineage, ship_package
+from panelcast.llm.batches import map_batches, stored, whole_text
+from panelcast.llm.mixing import WORD
+from panelcast.llm.near_dedup import WordHashes
+from panelcast.session import ship_package
 
 ORDER = 2
 BACKOFF = 0.4
-#: Most words that the vocabulary can hold.
-VOCABULARY = 20_000
 BLOCK_BYTES = 24_000_000
 
 
-def count_words(batches):
-    """How often each word occurs in a batch."""
-    for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column("text"):
-            counts.update(text.as_py().encode().split())
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+    return np.array([hashes[w] for w in text.encode().split()], np.uint64)
 
 
 def ngrams(words: np.ndarray, length: int) -> np.ndarray:
-    """The n-grams of a text as numbers; the length is part of the number."""
-    grams = np.full(max(len(words) - length + 1, 0), 1, np.int64)
+    """A hash of each n-gram of a text; the length is part of it."""
+    grams = np.full(max(len(words) - length + 1, 0), length, np.uint64)
     for i in range(length):
-        grams = grams * (VOCABULARY + 1) + words[i : i + len(grams)]
-    return grams
-
+        grams = (grams ^ words[i : i + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(32)
+    return grams.view(np.int64)
 
-def own_counts(grams: np.ndarray) -> np.ndarray:
-    """For each n-gram of a text, how often the text has it."""
-    _, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    return counts[which]
 
+def counts_elsewhere(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often the corpus has each n-gram of a text outside that text.
 
-def log_score(words: np.ndarray, unigrams: np.ndarray, total: int, grams: np.ndarray, counts: np.ndarray, order: int) -> float:
-    """Sum of the log10 scores of all words of a text.
-
-    ``grams``, sorted, and ``counts`` hold the longer n-grams of the corpus.
+    ``grams``, sorted, and ``counts`` hold the n-grams that occur more than once.
     """
-    rest = max(total - len(words), 1)
-    others = np.maximum(unigrams[words] - own_counts(words), 0)
-    scores = np.log10(np.maximum(others, 1) / rest)
-    before = others
-    for length in range(2, order + 1):
-        own = ngrams(words, length)
-        if not len(own):
-            break
-        at = np.minimum(np.searchsorted(grams, own), max(len(grams) - 1, 0))
-        seen = np.where(grams[at] == own, counts[at], 0) - own_counts(own) if len(grams) else np.zeros(len(own), np.int64)
-        context = np.maximum(before[: len(own)], 1)
-        longer = np.log10(np.maximum(seen, 1) / np.maximum(context, seen))
+    if not len(grams) or not len(own):
+        return np.zeros(len(own), np.int64)
+    _, which, within = np.unique(own, return_inverse=True, return_counts=True)
+    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+    return np.where(grams[at] == own, counts[at] - within[which], 0)
+
+
+def log_score(words: np.ndarray, total: int, grams: np.ndarray, counts: np.ndarray, order: int) -> float:
+    """Sum of the log10 scores of all words of a text in a corpus of ``total`` words."""
+    before = counts_elsewhere(ngrams(words, 1), grams, counts)
+    scores = np.log10(np.maximum(before, 1) / max(total - len(words), 1))
+    for length in range(2, min(order, len(words)) + 1):
+        seen = counts_elsewhere(ngrams(words, length), grams, counts)
+        longer = np.log10(np.maximum(seen, 1) / np.maximum(before[: len(seen)], 1))
         scores[length - 1 :] = np.where(seen > 0, longer, np.log10(BACKOFF) + scores[length - 1 :])
         before = seen
     return float(scores.sum())
@@ -81,47 +72,36 @@ def log_score(words: np.ndarray, unigrams: np.ndarray, total: int, grams: np.nda
 
 def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, log_score`` and ``per_word``, the mean log10 score of a word."""
-    if (VOCABULARY + 1) ** order > 2**62:
-        raise ValueError("n-grams of this order don't fit into a number")
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), whole_text(text_col).alias("text"))
-    words = cut_lineage(map_batches(texts.select("text"), count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    facts = words.agg(F.sum("n").alias("total")).first()
-    total = facts.total or 0
-    # No more than VOCABULARY words can reach this share.
-    known = words.where(F.col("n") * VOCABULARY >= total).orderBy("word").collect()
-    numbers = {bytes(r.word): i + 1 for i, r in enumerate(known)}
-    unigrams = np.array([total - sum(r.n for r in known), *(r.n for r in known)], np.int64)
-
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
+    facts = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(F.regexp_count("text", F.lit(WORD))).alias("words")).first()
+    total, blocks = facts.words or 0, 1 + (facts.bytes or 0) // BLOCK_BYTES
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
 
-    def numbered(text: str) -> np.ndarray:
-        return np.array([numbers.get(w, 0) for w in text.encode().split()], np.int64)
-
-    def ask(batches):
+    def count(batches):
+        hashes = WordHashes()
         for batch in batches:
-            block, found = batch.column("block").to_numpy(), {}
-            for b, text in zip(block.tolist(), batch.column("text"), strict=True):
-                words = numbered(text.as_py())
-                found.setdefault(b, []).extend(ngrams(words, n) for n in range(2, order + 1))
-            for b, grams in found.items():
+            found: dict[int, list[np.ndarray]] = {}
+            for block, text in zip(batch.column("block").to_pylist(), batch.column("text"), strict=True):
+                words = word_hashes(text.as_py(), hashes)
+                found.setdefault(block, []).extend(ngrams(words, n) for n in range(1, order + 1))
+            for block, grams in found.items():
                 gram, n = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), b)), pa.array(gram), pa.array(n)], names=["block", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), block)), pa.array(gram), pa.array(n)], names=["block", "gram", "n"])
 
-    asked = map_batches(dealt, ask, "block bigint, gram bigint, n bigint")
+    held = stored(map_batches(dealt, count, "block bigint, gram bigint, n bigint"))
     # What occurs once in the corpus can't occur outside its own document.
-    counts = asked.groupBy("gram").agg(F.sum("n").alias("count")).where("count > 1")
-    answers = asked.select("block", "gram").join(counts, "gram").select("block", "gram", "count")
+    counts = held.groupBy("gram").agg(F.sum("n").alias("count")).where("count > 1")
+    answers = held.select("block", "gram").join(counts, "gram").select("block", "gram", "count")
 
     def add_up(key, texts, answers):
-        order_of = np.argsort(answers.column("gram").to_numpy())
-        grams, counts = answers.column("gram").to_numpy()[order_of], answers.column("count").to_numpy()[order_of]
-        sizes, scores = [], []
+        grams, counts = (answers.column(c).to_numpy() for c in ("gram", "count"))
+        by_gram = np.argsort(grams)
+        grams, counts = grams[by_gram], counts[by_gram]
+        hashes, sizes, scores = WordHashes(), [], []
         for text in texts.column("text"):
-            words = numbered(text.as_py())
+            words = word_hashes(text.as_py(), hashes)
             sizes.append(len(words))
-            scores.append(log_score(words, unigrams, total, grams, counts, order) if len(words) else None)
+            scores.append(log_score(words, total, grams, counts, order) if len(words) else None)
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(sizes, pa.int64()), "log_score": pa.array(scores, pa.float64())})
 
     ship_package()

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -184,12 +185,34 @@ def test_language_model_prefers_familiar_text(docs, nothing):
 
 
 def test_backoff_scores_by_hand():
-    # Two words seen 6 and 4 times in all, the pair (1, 2) three times; the text is "1 2".
-    gram = lm_scoring.ngrams(np.array([1, 2]), 2)
-    found = lm_scoring.log_score(np.array([1, 2]), np.array([0, 6, 4]), 10, gram, np.array([3]), 2)
+    # Two words seen 6 and 4 times in all, the pair three times; the text holds the pair once.
+    text = np.array([1, 2], np.uint64)
+    grams = np.concatenate([lm_scoring.ngrams(text, 1), lm_scoring.ngrams(text, 2)])
+    order = np.argsort(grams)
+    found = lm_scoring.log_score(text, 10, grams[order], np.array([6, 4, 3])[order], 2)
     assert found == pytest.approx(np.log10(5 / 8) + np.log10(2 / 5))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_backoff_scores_equal_plain_counting(docs, texts, order):
+    words = {i: (t or "").encode().split() for i, t in texts.items()}
+    grams = {i: Counter(tuple(w[at : at + n]) for n in range(1, order + 1) for at in range(len(w) - n + 1)) for i, w in words.items()}
+    everywhere, total = sum(grams.values(), Counter()), sum(map(len, words.values()))
+
+    def score(doc: int, gram: tuple) -> float:
+        others = lambda g: everywhere[g] - grams[doc][g]
+        if len(gram) == 1:
+            return max(others(gram), 1) / (total - len(words[doc]))
+        return others(gram) / others(gram[:-1]) if others(gram) else lm_scoring.BACKOFF * score(doc, gram[1:])
+
+    rows = by_id(lm_scoring.backoff_scores(docs, order))
+    assert rows.keys() == words.keys()
+    for doc, w in words.items():
+        expected = sum(np.log10(score(doc, tuple(w[max(at - order + 1, 0) : at + 1]))) for at in range(len(w)))
+        assert rows[doc].n_words == len(w)
+        assert (rows[doc].log_score or 0) == pytest.approx(expected)
+
+
 def legal(roles: list[str]) -> bool:
     rest = roles[1:] if roles[0] == "system" else roles
     return len(rest) % 2 == 0 and rest == ["user", "assistant"] * (len(rest) // 2) and bool(rest)
