@@ -1,11 +1,11 @@
 """Score documents with a stupid-backoff n-gram model counted on the corpus.
 
 Every n-gram of every text is counted, single words included, so the count
-tables grow with the corpus.  Documents are dealt into blocks.  The distinct
-n-grams of each block are summed into count tables that are partitioned by the
-n-gram's 64-bit hash, and joined back to the blocks that hold them; there the
-scores are summed per document.  However often a block holds an n-gram, it
-sends few rows for it, so a frequent word makes no hot key.
+tables grow with the corpus.  Documents are dealt into blocks.  A block counts
+its own n-grams; the count tables, partitioned by the n-gram's 64-bit hash, add
+up the blocks and are joined back to those that hold the n-gram, if there are
+several.  There the scores are summed per document.  A block sends one row for
+an n-gram however often it holds it, so a frequent word makes no hot key.
 
 An n-gram seen in other text scores its count over that of its first words,
 otherwise ``BACKOFF`` times the score without its first word.  A document's
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_batches, stored, whole_text
+from panelcast.llm.batches import map_runs, whole_text
 from panelcast.llm.mixing import WORD
 from panelcast.llm.near_dedup import WordHashes
 from panelcast.session import ship_package
@@ -47,15 +47,9 @@ def ngrams(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def counts_elsewhere(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often the corpus has each n-gram of a text outside that text.
-
-    ``grams``, sorted, and ``counts`` hold the n-grams that occur more than once.
-    """
-    if not len(grams) or not len(own):
-        return np.zeros(len(own), np.int64)
+    """How often the corpus has each n-gram of a text outside that text; ``grams`` is sorted."""
     _, which, within = np.unique(own, return_inverse=True, return_counts=True)
-    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-    return np.where(grams[at] == own, counts[at] - within[which], 0)
+    return counts[np.searchsorted(grams, own)] - within[which]
 
 
 def log_score(words: np.ndarray, total: int, grams: np.ndarray, counts: np.ndarray, order: int) -> float:
@@ -75,37 +69,35 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), whole_text(text_col).alias("text"))
     facts = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(F.regexp_count("text", F.lit(WORD))).alias("words")).first()
     total, blocks = facts.words or 0, 1 + (facts.bytes or 0) // BLOCK_BYTES
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
-    def count(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            found: dict[int, list[np.ndarray]] = {}
-            for block, text in zip(batch.column("block").to_pylist(), batch.column("text"), strict=True):
-                words = word_hashes(text.as_py(), hashes)
-                found.setdefault(block, []).extend(ngrams(words, n) for n in range(1, order + 1))
-            for block, grams in found.items():
-                gram, n = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), block)), pa.array(gram), pa.array(n)], names=["block", "gram", "n"])
-
-    held = stored(map_batches(dealt, count, "block bigint, gram bigint, n bigint"))
-    # What occurs once in the corpus can't occur outside its own document.
-    counts = held.groupBy("gram").agg(F.sum("n").alias("count")).where("count > 1")
-    answers = held.select("block", "gram").join(counts, "gram").select("block", "gram", "count")
+    def counted(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate([ngrams(w, n) for w in words for n in range(1, order + 1)]), return_counts=True)
+
+    def count(table, starts):
+        hashes, found = WordHashes(), []
+        for start, end in zip(starts, [*starts[1:], table.num_rows], strict=True):
+            grams, n = counted([word_hashes(t.as_py(), hashes) for t in table.column("text")[start:end]])
+            found.append(pa.table({"block": np.full(len(grams), table.column("block")[start].as_py()), "gram": grams, "n": n}))
+        return pa.concat_tables(found)
+
+    # One shuffle by n-gram serves the sums and the join.
+    held = map_runs(dealt, ["block"], [], count, "block bigint, gram bigint, n bigint").repartition(parts, "gram")
+    shared = held.groupBy("gram").agg(F.sum("n").alias("count"), F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
+    answers = held.join(shared, "gram").select("block", "gram", (F.col("count") - F.col("n")).alias("elsewhere"))
 
     def add_up(key, texts, answers):
-        grams, counts = (answers.column(c).to_numpy() for c in ("gram", "count"))
-        by_gram = np.argsort(grams)
-        grams, counts = grams[by_gram], counts[by_gram]
-        hashes, sizes, scores = WordHashes(), [], []
-        for text in texts.column("text"):
-            words = word_hashes(text.as_py(), hashes)
-            sizes.append(len(words))
-            scores.append(log_score(words, total, grams, counts, order) if len(words) else None)
-        return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(sizes, pa.int64()), "log_score": pa.array(scores, pa.float64())})
+        hashes = WordHashes()
+        words = [word_hashes(text.as_py(), hashes) for text in texts.column("text")]
+        grams, counts = counted(words)
+        counts[np.searchsorted(grams, answers.column("gram").to_numpy())] += answers.column("elsewhere").to_numpy()
+        sizes = pa.array(map(len, words), pa.int64())
+        scores = pa.array([log_score(w, total, grams, counts, order) if len(w) else None for w in words], pa.float64())
+        return pa.table({"doc_id": texts.column("doc_id"), "n_words": sizes, "log_score": scores})
 
     ship_package()
-    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id bigint, n_words bigint, log_score double")
+    scored = dealt.repartition(parts, "block").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id bigint, n_words bigint, log_score double")
     return scored.withColumn("per_word", F.col("log_score") / F.col("n_words"))
 
 
