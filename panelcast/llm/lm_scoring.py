@@ -48,8 +48,8 @@ def ngrams(words: np.ndarray, length: int) -> np.ndarray:
 
 def counts_elsewhere(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often the corpus has each n-gram of a text outside that text; ``grams`` is sorted."""
-    _, which, within = np.unique(own, return_inverse=True, return_counts=True)
-    return counts[np.searchsorted(grams, own)] - within[which]
+    found, which, within = np.unique(own, return_inverse=True, return_counts=True)
+    return (counts[np.searchsorted(grams, found)] - within)[which]
 
 
 def log_score(words: np.ndarray, total: int, grams: np.ndarray, counts: np.ndarray, order: int) -> float:
