@@ -87,12 +87,14 @@ def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals: counts only grow, so the largest total written per key is the latest."""
     if not path_exists(spark, f"{out_dir}/_commits"):
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    commits = spark.read.schema("batch_id long, path string").parquet(f"{out_dir}/_commits")
-    # One committed attempt per batch; the list is as long as the number of micro-batches.
-    paths = [r["path"] for r in commits.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
-    if not paths:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    updates = spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
+    committed = (
+        spark.read.schema("batch_id long, path string")
+        .parquet(f"{out_dir}/_commits")
+        .groupBy(F.col("batch_id").alias("batch"))
+        .agg(F.substring_index(F.min("path"), "attempt=", -1).alias("attempt"))
+    )
+    written = spark.read.schema(f"{COUNTS_SCHEMA}, batch bigint, attempt string").parquet(out_dir)
+    updates = written.join(committed, ["batch", "attempt"], "left_semi")
     return updates.groupBy("order_date", "sku").agg(F.max("count").alias("count"))
 
 
