@@ -2,8 +2,9 @@
 
 A plug-in is a pair of plain Python functions over pandas frames:
 ``fit(train) -> state`` and ``predict(state, rows) -> array``.  Register it
-under the model name used in the catalog; tasks of that name run through
-the same grouped, failure-isolated path as the built-in forest.
+under the model name used in the catalog, for all series or for one; tasks of
+that name run through the same grouped, failure-isolated path as the built-in
+forest.  A series' own model wins over the one for all.
 """
 
 from __future__ import annotations
@@ -25,19 +26,36 @@ class ModelPlugin:
     predict: Callable[[object, pd.DataFrame], np.ndarray]
 
 
-_REGISTRY: dict[str, ModelPlugin] = {}
+#: Customer, store and product code.
+Series = tuple[str, str, str]
+Registry = dict[tuple[str, Series | None], ModelPlugin]
 
+_REGISTRY: Registry = {}
 
-def register_model(name: str, fit: Callable[[pd.DataFrame], object], predict: Callable[[object, pd.DataFrame], np.ndarray]) -> ModelPlugin:
+
+def register_model(
+    name: str,
+    fit: Callable[[pd.DataFrame], object],
+    predict: Callable[[object, pd.DataFrame], np.ndarray],
+    series: Series | None = None,
+) -> ModelPlugin:
     plugin = ModelPlugin(name, fit, predict)
-    _REGISTRY[name] = plugin
+    _REGISTRY[name, series] = plugin
     return plugin
 
 
-def registered_models() -> dict[str, ModelPlugin]:
+def registered_models() -> Registry:
     return dict(_REGISTRY)
 
 
+def find_model(registry: Registry, name: str, series: Series) -> ModelPlugin:
+    """The model registered under ``name`` for the series, or else for all series."""
+    plugin = registry.get((name, series)) or registry.get((name, None))
+    if plugin is None:
+        raise LookupError(f"no model registered under {name!r}")
+    return plugin
+
+
 def _ols_fit(train: pd.DataFrame) -> dict:
     X = train[FEATURES].to_numpy(dtype="float64")
     y = train[LABEL].to_numpy(dtype="float64")

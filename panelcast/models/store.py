@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from panelcast.models import plugins as plugin_mod
 from panelcast.models.forest import Forest
 from panelcast.models.trend import TrendSeasonal
+from panelcast.operators.tasks import SERIES
 from panelcast.schemas import FEATURES, LABEL
 from panelcast.session import ship_package
 
@@ -49,7 +50,7 @@ def _expression_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 def _payload_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
     stored = models.where(~F.col("family").isin("linear", "mean") & F.col("payload").isNotNull()).select(
-        F.col("run_id").alias("run_id"), "family", "model_type", "payload"
+        F.col("run_id").alias("run_id"), "family", "model_type", *SERIES, "payload"
     )
     plugins = plugin_mod.registered_models()
 
@@ -70,7 +71,7 @@ def _payload_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
             days = np.array(run_rows["forecast_dt"].values, dtype="datetime64[D]").astype("int64").astype("float64")
             yhat = TrendSeasonal.from_bytes(m["payload"]).predict_days(days)
         else:
-            plugin = plugins[m["model_type"]]
+            plugin = plugin_mod.find_model(plugins, m["model_type"], tuple(m[SERIES]))
             yhat = plugin.predict(pickle.loads(m["payload"]), run_rows.reset_index(drop=True))
         return pd.DataFrame(
             {

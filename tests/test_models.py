@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import grouped, linear, mean
+from panelcast.models import grouped, linear, mean, plugins
 from panelcast.models.forest import Forest, fit_forest
+from panelcast.models.store import predict_from_store
 from panelcast.models.trend import fit_trend_seasonal
 from panelcast.schemas import FEATURES
 
@@ -123,6 +124,21 @@ def test_unregistered_plugin_fails_only_its_task(spark):
     assert got == {"p": "FAILED", "q": "FINISHED"}
 
 
+def test_series_with_one_model_name_use_their_own_plugins(spark, monkeypatch):
+    monkeypatch.setattr(plugins, "_REGISTRY", {})
+    constant = lambda value: (lambda train: value, lambda state, rows: np.full(len(rows), state))
+    rows = task_frame(spark, "own", 30, 5, lambda i, x: i, model="tuned").unionByName(task_frame(spark, "other", 30, 5, lambda i, x: i, model="tuned"))
+    customer, store = rows.select("customer_id", "store_id").first()
+    plugins.register_model("tuned", *constant(1.0))
+    plugins.register_model("tuned", *constant(2.0), series=(customer, store, "own"))
+    preds, models = grouped.split_result(grouped.fit_grouped(rows, KEY, "custom"), KEY)
+    assert {(r.sku, r.yhat) for r in preds.collect()} == {("own", 2.0), ("other", 1.0)}
+
+    stored = models.withColumns({"run_id": F.col("sku"), "family": F.lit("custom"), "intercept": F.lit(None).cast("double"), "coefficients": F.lit(None).cast("array<double>")})
+    again = predict_from_store(rows.where("split <> 'train'").withColumn("run_id", F.col("sku")), stored)
+    assert {(r.run_id, r.yhat) for r in again.collect()} == {("own", 2.0), ("other", 1.0)}
+
+
 def test_trend_group_uses_dates_and_labels(spark):
     rows = task_frame(spark, "t", 200, 14, lambda i, x: 50 + 0.5 * i + 5 * np.sin(2 * np.pi * i / 7), model="prophet_test")
     preds, models = grouped.split_result(grouped.fit_grouped(rows, KEY, "trend_seasonal"), KEY)
