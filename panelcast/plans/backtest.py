@@ -10,7 +10,7 @@ under the job's output folder.  A task that cannot be fitted gets a
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,6 +299,8 @@ def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], e
     table skips the runs it already holds, and the run log, written last,
     is the commit point of the whole job.
     """
+    # Every family, the scores and the window counts read the split from here.
+    f = replace(f, split=cut_lineage(f.split))
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     fingerprint = dataset_fingerprint(f.prepared).first()["fingerprint"]
     run_id = run_id_expr(experiment, fingerprint)
