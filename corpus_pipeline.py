@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes the session, the documents the
 step before it kept, and the data folder, and returns a DataFrame that is
-written as Parquet and read again as the next step's documents.  All but the
-last return the columns of ``documents``.
+written as Parquet and read again as the next step's documents.  All return the
+columns of ``documents``; the last adds ``piece_ids``, their number and digests.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.llm.exact_dedup import drop_copies
 from panelcast.llm.mixing import mix
 from panelcast.llm.near_dedup import drop_near_duplicates
-from panelcast.llm.pieces import encoding_digests
+from panelcast.llm.pieces import encoded_corpus
 from panelcast.llm.quality import keep_good, quality_weights
 from panelcast.session import new_work_dir
 
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the mixture with the SentencePiece vocabulary and digest the result."""
-    return encoding_digests(docs)
+    """Add the SentencePiece ids of every text of the mixture, with digests to check them by."""
+    return encoded_corpus(docs)
 
 
 STAGES = [

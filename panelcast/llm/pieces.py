@@ -34,6 +34,7 @@ NEVER = float("-inf")
 START = 2**31 - 1
 #: Words kept with their ids, and the longest of them, in characters.
 CACHED_WORDS, CACHED_LENGTH = 500_000, 48
+DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 
 
 class Vocabulary:
@@ -219,12 +220,27 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
 
 def encoding_digests(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each document."""
-    vocabulary = Vocabulary.from_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = job_vocabulary(model_path)
     encoded = encode(docs.select("doc_id", whole_text("text").alias("text")), vocabulary)
-    decoded = decode(encoded.drop("text"), vocabulary)
-    return decoded.select(
-        "doc_id",
+    return add_digests(encoded.drop("text"), vocabulary).drop("piece_ids")
+
+
+def encoded_corpus(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The documents with all their columns, their ``piece_ids`` and the digests of these."""
+    vocabulary = job_vocabulary(model_path)
+    return add_digests(encode(docs, vocabulary), vocabulary)
+
+
+def job_vocabulary(model_path: str | None) -> Vocabulary:
+    return Vocabulary.from_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def add_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``n_tokens, ids_sha256, decoded_sha256`` to documents with ``piece_ids``."""
+    # The decoded text takes the place of its digest, so it needs no column name of its own.
+    return decode(encoded, vocabulary, text_col="decoded_sha256").select(
+        *(F.col(f"`{c}`") for c in encoded.columns if c not in DIGESTS),
         F.size("piece_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("decoded_sha256", 256).alias("decoded_sha256"),
     )

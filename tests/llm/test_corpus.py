@@ -260,3 +260,16 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
         assert kept.columns == columns, name
         assert kept.count() > 500, name
     assert corpus_pipeline.STAGES[-1][1](spark, kept, sf001).count() == kept.count()
+
+
+def test_pipeline_delivers_the_ids_of_every_text(spark, docs, texts):
+    import corpus_pipeline
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert encoded.columns == [*docs.columns, "piece_ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    found, digests = by_id(encoded), by_id(pieces.encoding_digests(docs))
+    for i, t in texts.items():
+        assert found[i].text == t and found[i].piece_ids == [*library.encode(t or ""), library.eos_id()]
+        assert found[i][-3:] == digests[i][1:]
