@@ -1,11 +1,16 @@
 """Score documents with a stupid-backoff n-gram model counted on the corpus.
 
-Every n-gram of every text is counted, single words included, so the count
-tables grow with the corpus.  Documents are dealt into blocks.  A block counts
-its own n-grams; the count tables, partitioned by the n-gram's 64-bit hash, add
-up the blocks and are joined back to those that hold the n-gram, if there are
-several.  There the scores are summed per document.  A block sends one row for
-an n-gram however often it holds it, so a frequent word makes no hot key.
+Every n-gram that can matter to a score is counted, single words included, so
+the count tables grow with the corpus.  Documents are dealt into blocks.  A block counts
+its own n-grams and sends them, sorted by their 64-bit hash and packed, to the
+ranges of hashes they belong to.  A range adds up all blocks and tells each how
+often the others hold its n-grams.  There the scores are summed per document.
+A block sends an n-gram once however often it holds it, so a frequent word makes
+no hot key.
+
+Words and word pairs are counted first.  Other texts can hold a longer n-gram
+only if they hold each of its pairs, so a text sends just those.  This leaves
+every count that a score uses exact, and most long n-grams stay at home.
 
 An n-gram seen in other text scores its count over that of its first words,
 otherwise ``BACKOFF`` times the score without its first word.  A document's
@@ -18,8 +23,11 @@ are unique.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +36,11 @@ from panelcast.llm.mixing import WORD
 from panelcast.llm.near_dedup import WordHashes
 from panelcast.session import ship_package
 
-ORDER = 2
+#: Pairs alone can't tell text whose longer sequences occur nowhere; five words are the usual reach of this model.
+ORDER = 5
 BACKOFF = 0.4
 BLOCK_BYTES = 24_000_000
+HELD = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("size", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
 
 
 def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
@@ -46,18 +56,61 @@ def ngrams(words: np.ndarray, length: int) -> np.ndarray:
     return grams.view(np.int64)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers; bytes of equal weight stand together, as the high ones are mostly zero."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
+
+
+def by_range(block: int, grams: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
+    """The sorted n-grams of a block, one row for each range of hashes that has any."""
+    edges = np.array([i * 2**64 // ranges - 2**63 for i in range(1, ranges)], np.int64)
+    cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+    rows = [(n, block, end - start, packed(np.diff(grams[start:end], prepend=0)), packed(counts[start:end])) for n, (start, end) in enumerate(pairwise(cuts)) if start < end]
+    return pa.Table.from_pylist([dict(zip(HELD.names, row, strict=True)) for row in rows], HELD)
+
+
+def held_by_others(held: pa.Table) -> pa.Table:
+    """For each block of a range, how often the other blocks hold its n-grams, in their order."""
+    sizes = held.column("size").to_pylist()
+    grams, counts = (np.concatenate([unpacked(x.as_py(), n) if c == "counts" else np.cumsum(unpacked(x.as_py(), n)) for x, n in zip(held.column(c), sizes, strict=True)]) for c in ("grams", "counts"))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    sums = np.add.reduceat(counts[order], starts)
+    others = -counts
+    others[order] += np.repeat(sums, np.diff(np.append(starts, len(grams))))
+    parts = np.split(others, np.cumsum(sizes)[:-1])
+    return held.select(["block", "range", "size"]).append_column("elsewhere", pa.array(map(packed, parts), pa.binary()))
+
+
 def counts_elsewhere(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often the corpus has each n-gram of a text outside that text; ``grams`` is sorted."""
     found, which, within = np.unique(own, return_inverse=True, return_counts=True)
     return (counts[np.searchsorted(grams, found)] - within)[which]
 
 
+def long_ngrams(words: np.ndarray, length: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that other texts may hold, and which of the text's they are; ``pairs`` counts its word pairs elsewhere."""
+    which = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(pairs > 0, length - 1).all(axis=1))
+    return ngrams(words, length)[which], which
+
+
 def log_score(words: np.ndarray, total: int, grams: np.ndarray, counts: np.ndarray, order: int) -> float:
     """Sum of the log10 scores of all words of a text in a corpus of ``total`` words."""
     before = counts_elsewhere(ngrams(words, 1), grams, counts)
     scores = np.log10(np.maximum(before, 1) / max(total - len(words), 1))
     for length in range(2, min(order, len(words)) + 1):
-        seen = counts_elsewhere(ngrams(words, length), grams, counts)
+        if length == 2:
+            seen = pairs = counts_elsewhere(ngrams(words, 2), grams, counts)
+        else:
+            own, which = long_ngrams(words, length, pairs)
+            seen = np.zeros(len(words) - length + 1, np.int64)
+            seen[which] = counts_elsewhere(own, grams, counts)
         longer = np.log10(np.maximum(seen, 1) / np.maximum(before[: len(seen)], 1))
         scores[length - 1 :] = np.where(seen > 0, longer, np.log10(BACKOFF) + scores[length - 1 :])
         before = seen
@@ -70,34 +123,67 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     facts = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(F.regexp_count("text", F.lit(WORD))).alias("words")).first()
     total, blocks = facts.words or 0, 1 + (facts.bytes or 0) // BLOCK_BYTES
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges, held = max(blocks, 2 * parts), "range bigint, block bigint, size bigint, grams binary, counts binary"
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
-    def counted(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([ngrams(w, n) for w in words for n in range(1, order + 1)]), return_counts=True)
+    def short_counts(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate([ngrams(w, n) for w in words for n in range(1, min(order, 2) + 1)]), return_counts=True)
+
+    def long_counts(words: list[np.ndarray], grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array([], np.int64)]
+        for w in words:
+            if min(order, len(w)) > 2:
+                pairs = counts_elsewhere(ngrams(w, 2), grams, counts)
+                found += [long_ngrams(w, n, pairs)[0] for n in range(3, min(order, len(w)) + 1)]
+        return np.unique(np.concatenate(found), return_counts=True)
 
-    def count(table, starts):
+    def add_answers(counts: np.ndarray, answers: pa.Table) -> None:
+        at = 0
+        for row in answers.sort_by("range").select(["elsewhere", "size"]).to_pylist():
+            counts[at : at + row["size"]] += unpacked(row["elsewhere"], row["size"])
+            at += row["size"]
+
+    def count_short(table, starts):
         hashes, found = WordHashes(), []
         for start, end in zip(starts, [*starts[1:], table.num_rows], strict=True):
-            grams, n = counted([word_hashes(t.as_py(), hashes) for t in table.column("text")[start:end]])
-            found.append(pa.table({"block": np.full(len(grams), table.column("block")[start].as_py()), "gram": grams, "n": n}))
+            words = [word_hashes(t.as_py(), hashes) for t in table.column("text")[start:end]]
+            found.append(by_range(table.column("block")[start].as_py(), *short_counts(words), ranges))
         return pa.concat_tables(found)
 
-    # One shuffle by n-gram serves the sums and the join.
-    held = map_runs(dealt, ["block"], [], count, "block bigint, gram bigint, n bigint").repartition(parts, "gram")
-    shared = held.groupBy("gram").agg(F.sum("n").alias("count"), F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
-    answers = held.join(shared, "gram").select("block", "gram", (F.col("count") - F.col("n")).alias("elsewhere"))
+    def count_long(key, texts, answers):
+        hashes = WordHashes()
+        words = [word_hashes(text.as_py(), hashes) for text in texts.column("text")]
+        grams, counts = short_counts(words)
+        add_answers(counts, answers)
+        return by_range(key[0].as_py(), *long_counts(words, grams, counts), ranges)
 
     def add_up(key, texts, answers):
         hashes = WordHashes()
         words = [word_hashes(text.as_py(), hashes) for text in texts.column("text")]
-        grams, counts = counted(words)
-        counts[np.searchsorted(grams, answers.column("gram").to_numpy())] += answers.column("elsewhere").to_numpy()
+        grams, counts = short_counts(words)
+        is_long = answers.column("long")
+        add_answers(counts, answers.filter(pc.invert(is_long)))
+        if order > 2:
+            more, n = long_counts(words, grams, counts)
+            add_answers(n, answers.filter(is_long))
+            grams, counts = np.concatenate([grams, more]), np.concatenate([counts, n])
+            by_gram = np.argsort(grams)
+            grams, counts = grams[by_gram], counts[by_gram]
         sizes = pa.array(map(len, words), pa.int64())
         scores = pa.array([log_score(w, total, grams, counts, order) if len(w) else None for w in words], pa.float64())
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": sizes, "log_score": scores})
 
+    def answered(held: DataFrame, long: bool) -> DataFrame:
+        others = held.repartition(parts, "range").groupBy("range").applyInArrow(held_by_others, "block bigint, range bigint, size bigint, elsewhere binary")
+        return others.withColumn("long", F.lit(long))
+
     ship_package()
-    scored = dealt.repartition(parts, "block").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id bigint, n_words bigint, log_score double")
+    blocked = dealt.repartition(parts, "block").groupBy("block")
+    answers = answered(map_runs(dealt, ["block"], [], count_short, held), False)
+    if order > 2:
+        asked = blocked.cogroup(answers.groupBy("block")).applyInArrow(count_long, held)
+        answers = answers.union(answered(asked, True))
+    scored = blocked.cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id bigint, n_words bigint, log_score double")
     return scored.withColumn("per_word", F.col("log_score") / F.col("n_words"))
 
 

@@ -184,6 +184,14 @@ def test_language_model_prefers_familiar_text(docs, nothing):
     assert lm_scoring.backoff_scores(nothing).count() == 0
 
 
+def test_language_model_misses_longer_sequences(spark):
+    # The last text has only pairs that others have, but in an order that none has.
+    lines = ["a b c d", "a b c d", "x b c y", "x b c y", "a b c y"]
+    rows = by_id(lm_scoring.backoff_scores(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")))
+    pairs = by_id(lm_scoring.backoff_scores(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"), 2))
+    assert rows[4].log_score < pairs[4].log_score and rows[0].log_score > rows[4].log_score
+
+
 def test_backoff_scores_by_hand():
     # Two words seen 6 and 4 times in all, the pair three times; the text holds the pair once.
     text = np.array([1, 2], np.uint64)
@@ -193,8 +201,10 @@ def test_backoff_scores_by_hand():
     assert found == pytest.approx(np.log10(5 / 8) + np.log10(2 / 5))
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_backoff_scores_equal_plain_counting(docs, texts, order):
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+@pytest.mark.parametrize("block_bytes", [lm_scoring.BLOCK_BYTES, 20_000])
+def test_backoff_scores_equal_plain_counting(docs, texts, order, block_bytes, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block_bytes)
     words = {i: (t or "").encode().split() for i, t in texts.items()}
     grams = {i: Counter(tuple(w[at : at + n]) for n in range(1, order + 1) for at in range(len(w) - n + 1)) for i, w in words.items()}
     everywhere, total = sum(grams.values(), Counter()), sum(map(len, words.values()))
