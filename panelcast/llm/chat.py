@@ -13,14 +13,16 @@ of tasks (two per task) are chained first, which fixes the roles at the
 borders, and then each stretch is repaired on its own.
 
 The result has one row per turn; a conversation's rendering is its pieces in
-order.  Defined results: a null or unknown role takes any role at the cost of
-``NAMING``; a null text is empty; turns without a number come first, repeated
-numbers keep some fixed order; turns without a conversation id form one.
+order of ``position``, which counts its turns from 0.  Defined results: a null
+or unknown role takes any role at the cost of ``NAMING``; a null text is empty;
+turns without a number come first; turns with the same number are in order of
+the given role and then of the text's SHA-256, so the result does not depend on
+how the input is split; turns without a conversation id form one.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -126,41 +128,47 @@ def rendered(before: int, role: int, way: str, text: str, ends: bool) -> str:
 
 
 def repaired_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id, turn, given_role, role, change, piece`` for every turn of ``conv_id, turn, role, text``."""
+    """``conv_id, turn, position, given_role, role, change, piece`` for every turn of ``conv_id, turn, role, text``."""
     parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row = F.monotonically_increasing_id().alias("row")
-    order = ["conv_id", "turn", "row"]
+    # A digest stands for the text, as range bounds are gathered.  The row number only spreads equal turns over tasks.
+    order = ["conv_id", "turn", "role", "digest", "row"]
     ordered = cut_lineage(
-        turns.select("conv_id", "turn", F.col("role").cast("string").alias("role"), whole_text("text").alias("text"), row)
+        turns.select("conv_id", "turn", F.col("role").cast("string").alias("role"), whole_text("text").alias("text"))
+        .withColumns({"digest": F.sha2("text", 256), "row": F.monotonically_increasing_id()})
         .repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
+        .drop("digest", "row")
         .withColumn("part", F.spark_partition_id())
     )
     ids = turns.schema["conv_id"].dataType.simpleString()
 
     def borders(batches):
         rows = [r for b in batches for r in zip(b.column("part").to_pylist(), b.column("conv_id").to_pylist(), b.column("role").to_pylist(), strict=True)]
-        found = [(part, conv, stretch_costs([role_number(r[2]) for r in group]).ravel().tolist()) for (part, conv), group in groupby(rows, lambda r: r[:2])]
-        part, conv, costs = zip(*(found if len(found) < 2 else [found[0], found[-1]]), strict=True) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(conv, kind), pa.array(costs, pa.list_(pa.float64()))], names=["part", "conv_id", "costs"])
+        groups = [(key, [role_number(r[2]) for r in group]) for key, group in groupby(rows, lambda r: r[:2])]
+        found = [(*key, len(given), stretch_costs(given).ravel().tolist()) for key, given in (groups if len(groups) < 2 else [groups[0], groups[-1]])]
+        part, conv, length, costs = zip(*found, strict=True) if found else ((), (), (), ())
+        columns = [pa.array(part, pa.int32()), pa.array(conv, kind), pa.array(length, pa.int64()), pa.array(costs, pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "conv_id", "length", "costs"])
 
     kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[ids]
-    edges = map_batches(ordered.select("part", "conv_id", "role"), borders, f"part int, conv_id {ids}, costs array<double>").collect()
-    known: dict[tuple, tuple[int, int | None]] = {}
+    edges = map_batches(ordered.select("part", "conv_id", "role"), borders, f"part int, conv_id {ids}, length bigint, costs array<double>").collect()
+    known: dict[tuple, tuple[int, int | None, int]] = {}
     for conv, group in groupby(sorted(edges, key=lambda r: r.part), lambda r: r.conv_id):
         group = list(group)
         ends = [*border_roles([np.array(r.costs).reshape(4, 4) for r in group]), None]
-        known |= {(r.part, conv): (before, last) for r, before, last in zip(group, [START, *ends], ends, strict=False)}
+        firsts = accumulate((r.length for r in group), initial=0)
+        known |= {(r.part, conv): found for r, *found in zip(group, [START, *ends], ends, firsts, strict=False)}
 
     def solve(batches):
         table = pa.Table.from_batches(list(batches), schema=None) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
         part, convs, given, texts = table.column("part")[0].as_py(), *(table.column(c).to_pylist() for c in ("conv_id", "role", "text"))
-        roles, changes, pieces = [], [], []
+        positions, roles, changes, pieces = [], [], [], []
         for conv, group in groupby(range(len(convs)), convs.__getitem__):
             rows = list(group)
-            before, last = known.get((part, conv), (START, None))
+            before, last, first = known.get((part, conv), (START, None, 0))
+            positions.extend(range(first, first + len(rows)))
             named = [role_number(given[i]) for i in rows]
             for i, g, role in zip(rows, named, repair(named, before, last), strict=True):
                 way = STEPS[g][before][role][1]
@@ -168,13 +176,13 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
                 changes.append(way if g == role else "relabel" if way == "keep" else f"relabel, {way}")
                 pieces.append(rendered(before, role, way, texts[i], last is None and i == rows[-1]))
                 before = role
-        out = table.select(["conv_id", "turn", "role"]).rename_columns(["conv_id", "turn", "given_role"])
+        out = table.select(["conv_id", "turn"]).append_column("position", pa.array(positions, pa.int64())).append_column("given_role", table.column("role"))
         for name, values in (("role", roles), ("change", changes), ("piece", pieces)):
             out = out.append_column(name, pa.array(values, pa.string()))
         yield from out.to_batches()
 
     number = turns.schema["turn"].dataType.simpleString()
-    return map_batches(ordered, solve, f"conv_id {ids}, turn {number}, given_role string, role string, change string, piece string")
+    return map_batches(ordered, solve, f"conv_id {ids}, turn {number}, position bigint, given_role string, role string, change string, piece string")
 
 
 def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:

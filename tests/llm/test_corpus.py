@@ -243,6 +243,26 @@ def test_chats_become_legal_and_render_all_texts(spark):
     assert chat.repaired_turns(turns.limit(0)).count() == 0
 
 
+def test_chats_with_repeated_turn_numbers_render_alike_however_split(spark):
+    # Turns made up for the test; most share their number with others or have none.
+    draw = random.Random(8)
+    rows = [(c, draw.choice([None, 1, 1, 2]), draw.choice(["system", "user", "assistant", None]), f"[{c}.{n}]") for c, size in enumerate([1, 5, 300, 7]) for n in range(size)]
+    rows += [(None, 1, "user", None)] * 50
+    results = []
+    for parts in (1, 3, 7):
+        draw.shuffle(rows)
+        turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").repartition(parts)
+        results.append(sorted(map(tuple, chat.repaired_turns(turns).select(F.coalesce("conv_id", F.lit(-1)), "position", "turn", "given_role", "role", "change", "piece").collect()), key=lambda r: r[:2]))
+    assert results[0] == results[1] == results[2]
+    for c, size in enumerate([1, 5, 300, 7, 50]):
+        found = [r for r in results[0] if r[0] == (c if c < 4 else -1)]
+        assert [r[1] for r in found] == list(range(size))
+        assert [r[2] or 0 for r in found] == sorted(r[2] or 0 for r in found)
+        text = "".join(r[-1] for r in found)
+        assert legal([line[2:-2] for line in text.splitlines() if line.startswith("<|") and line != "<|end|>"])
+        assert c == 4 or all(f"[{c}.{n}]" in text for n in range(size))
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(5)
     vectors = np.round(draw.normal(size=(600, 8)), 3)
