@@ -94,7 +94,7 @@ def sent_windows(docs: list[tuple[int, int, np.ndarray]], ranges: int) -> Iterat
     found = [(doc, text, covered_runs(repeated[edges[n] : edges[n + 1]])) for n, (doc, text, _) in enumerate(docs) if repeated[edges[n] : edges[n + 1]].any()]
     if found:
         # Finished runs only pass through; negative ranges spread them evenly.
-        spread = np.array([-1 - text % 2**40 for _, text, _ in found], np.int64)
+        spread = np.array([-1 - (text ^ 0x9E3779B97F4A7C15 * doc) % 2**40 for doc, text, _ in found], np.int64)
         runs = pa.array([[{"text": text, "start": a, "end": b} for a, b in runs] for _, text, runs in found], RUNS)
         yield sent_rows(spread, pa.array([[doc] for doc, _, _ in found], pa.list_(pa.int64())), pa.nulls(len(found), pa.list_(pa.int64())), runs)
 
