@@ -18,6 +18,14 @@ def whole_text(column: str):
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front while the rows have a column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows as a compressed table in the shared work folder, which also cuts their lineage."""
     path = new_work_dir(df.sparkSession, "corpus")

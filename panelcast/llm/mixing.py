@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import whole_text
+from panelcast.llm.batches import free_name, whole_text
 from panelcast.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,10 +87,11 @@ def copies_to_take(
 
 def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mixture: each document as often as it is taken, with all its columns."""
-    taken = copies_to_take(docs, id_col, **options).where("copies > 0").select(id_col, F.col("copies").alias("_copies"))
+    copies, copy = free_name(docs, "copies"), free_name(docs, "copy")
+    taken = copies_to_take(docs, id_col, **options).where("copies > 0").select(id_col, F.col("copies").alias(copies))
     return (
         docs.join(taken.dropDuplicates([id_col]), id_col)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
 

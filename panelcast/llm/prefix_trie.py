@@ -249,7 +249,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     spark = turns.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    paths = conversation_paths(turns, conversations)
+    # Spark reads the paths twice to find ranges of equal size.
+    paths = cut_lineage(conversation_paths(turns, conversations))
     # The checkpoint fixes the shards, whose borders are looked up before they are scanned.
     shards = cut_lineage(paths.repartitionByRange(parts, "path", "conv_id").sortWithinPartitions("path", "conv_id"))
     skeleton = find_skeleton(shards)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from panelcast.llm.batches import add_column, map_batches, whole_text
+from panelcast.llm.batches import add_column, free_name, map_batches, whole_text
 
 WEIGHTS = 2**18
 #: Labelled rows that train the weights, and passes over them.
@@ -103,7 +103,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", i
         yield pa.RecordBatch.from_arrays([pa.array([train(samples).tobytes()], pa.binary())], names=["weights"])
 
     model = map_batches(sample.coalesce(1), run, StructType([StructField("weights", BinaryType())])).first()
-    return np.frombuffer(bytes(model.weights), np.float32)
+    # A table without files has no task that could train.
+    return np.frombuffer(bytes(model.weights), np.float32) if model else np.zeros(WEIGHTS + 1, np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -149,5 +150,5 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, weights: np.ndarray, at_least: float = 0.5) -> DataFrame:
     """The documents that the classifier doesn't reject, with the columns they came with."""
-    scored = score(docs.withColumnsRenamed({"score": "_own_score"}), weights, score_col="score")
-    return scored.where(F.col("score") >= at_least).drop("score").withColumnsRenamed({"_own_score": "score"}).select(docs.columns)
+    quality = free_name(docs, "score")
+    return score(docs, weights, score_col=quality).where(F.col(quality) >= at_least).drop(quality)

@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import map_batches, map_runs, whole_text
 from panelcast.llm.near_dedup import WordHashes
+from panelcast.llm.repeats import NO_ID
 
 LENGTH = 13
 #: Windows combined before they are sent, and windows counted at a time.
 SLICE, RANGE = 2_000_000, 1_000_000
 BASES = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
-NO_ID = -(2**63)
 
 RUNS = pa.list_(pa.struct([("text", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
 SENT = "range bigint, doc_ids array<bigint>, hashes array<bigint>, runs array<struct<text: bigint, start: bigint, end: bigint>>"

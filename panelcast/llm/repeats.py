@@ -19,7 +19,7 @@
 
 Positions count in UTF-8 bytes; documents are ordered by id and matches never
 cross documents.  Defined results: a null text is empty, and texts shorter
-than 100 bytes lose nothing.  Ids are unique.
+than 100 bytes lose nothing.  Ids are unique; a null id counts as the smallest.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ PIECE = 1 << 20
 BLOCK = 8_192
 #: What becomes of an anchor: its context occurred before, or must be compared.
 ANCHOR, COVERED, COMPARE = 0, 1, 2
+#: Stands for a null id.
+NO_ID = -(2**63)
 ANCHORS = "kind int, gram bigint, context bigint, doc_id bigint, span bigint"
 
 _seeds = np.random.default_rng(20240301)
@@ -274,7 +276,7 @@ def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """``doc_id``, the ``removed`` runs ``(start, end)`` and the ``kept`` bytes of every document."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), whole_text(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), whole_text(text_col).alias("text"))
     found = map_batches(texts, find_anchors, ANCHORS).repartition(parts, "gram")
     ordered = found.sortWithinPartitions("gram", "context", "doc_id", "span")
     settled = stored(map_batches(ordered, settle_anchors, ANCHORS).drop("context"))
@@ -303,11 +305,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.shiftright("span", 7).bitwiseAND(127) + LENGTH).alias("length"),
     )
     repeats = covered.union(later.select("doc_id", "start", "length")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
-    return map_batches(
+    rest = map_batches(
         dealt.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats"),
         keep_rest,
         "doc_id bigint, removed array<struct<start: bigint, end: bigint>>, kept binary",
     )
+    return rest.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
