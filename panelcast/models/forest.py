@@ -54,6 +54,11 @@ class Forest:
             node[inner] = np.where(go_left, self.left[node[inner]], self.right[node[inner]])
         return self.value[node].mean(axis=0)
 
+    def parts(self) -> dict[str, np.ndarray]:
+        """The forest as plain arrays, one element for each node, and the positions of the roots."""
+        names = {"feature": "int32", "threshold": "float64", "left": "int32", "right": "int32", "value": "float64", "roots": "int32"}
+        return {name: getattr(self, name).astype(kind) for name, kind in names.items()}
+
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
         # Node indices fit 32 bits and feature numbers 16 bits; thresholds and

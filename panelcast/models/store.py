@@ -1,94 +1,14 @@
-"""Scoring with models kept in the model store.
-
-Stored rows carry ``run_id``, ``family``, ``model_type`` and either
-``intercept`` and ``coefficients`` (mean and linear models, scored as a JVM
-expression after a join) or a serialized ``payload`` (forest, trend model,
-plug-ins), scored by co-grouping each run's rows with its model row in an
-Arrow-batched Python worker.
-"""
+"""Scoring with models kept in the model store."""
 
 from __future__ import annotations
 
-import pickle
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from panelcast.models import plugins as plugin_mod
-from panelcast.models.forest import Forest
-from panelcast.models.trend import TrendSeasonal
-from panelcast.operators.tasks import SERIES
-from panelcast.schemas import FEATURES, LABEL
-from panelcast.session import ship_package
-
-PRED_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("forecast_dt", T.DateType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("yhat", T.DoubleType()),
-    ]
-)
-
-
-def _expression_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
-    coef = models.where(F.col("family").isin("linear", "mean")).select(
-        F.col("run_id").alias("__rid"), "intercept", "coefficients"
-    )
-    dot = F.col("intercept")
-    for i, f in enumerate(FEATURES):
-        dot = dot + F.col("coefficients")[i] * F.col(f).cast("double")
-    yhat = F.when(F.size("coefficients") == 0, F.col("intercept")).otherwise(dot)
-    r = rows.select("run_id", "forecast_dt", LABEL, *FEATURES)
-    return r.join(coef, r["run_id"] == coef["__rid"], "inner").select(
-        "run_id", "forecast_dt", F.col(LABEL).alias("y"), yhat.alias("yhat")
-    )
-
-
-def _payload_predictions(rows: DataFrame, models: DataFrame) -> DataFrame:
-    stored = models.where(~F.col("family").isin("linear", "mean") & F.col("payload").isNotNull()).select(
-        F.col("run_id").alias("run_id"), "family", "model_type", *SERIES, "payload"
-    )
-    plugins = plugin_mod.registered_models()
-
-    def score(run_rows: pd.DataFrame, model_rows: pd.DataFrame) -> pd.DataFrame:
-        if run_rows.empty or model_rows.empty:
-            return pd.DataFrame(
-                {
-                    "run_id": pd.Series([], dtype=object),
-                    "forecast_dt": pd.Series([], dtype=object),
-                    "y": pd.Series([], dtype="float64"),
-                    "yhat": pd.Series([], dtype="float64"),
-                }
-            )
-        m = model_rows.iloc[0]
-        if m["family"] == "forest":
-            yhat = Forest.from_bytes(m["payload"]).predict(run_rows[FEATURES].to_numpy("float64"))
-        elif m["family"] == "trend_seasonal":
-            days = np.array(run_rows["forecast_dt"].values, dtype="datetime64[D]").astype("int64").astype("float64")
-            yhat = TrendSeasonal.from_bytes(m["payload"]).predict_days(days)
-        else:
-            plugin = plugin_mod.find_model(plugins, m["model_type"], tuple(m[SERIES]))
-            yhat = plugin.predict(pickle.loads(m["payload"]), run_rows.reset_index(drop=True))
-        return pd.DataFrame(
-            {
-                "run_id": run_rows["run_id"].values,
-                "forecast_dt": run_rows["forecast_dt"].values,
-                "y": run_rows[LABEL].astype("float64").values,
-                "yhat": np.asarray(yhat, dtype="float64"),
-            }
-        )
 
-    ship_package()
-    slim = rows.select("run_id", "forecast_dt", LABEL, *FEATURES).join(
-        stored.select(F.col("run_id").alias("__rid")).distinct(), F.col("run_id") == F.col("__rid"), "left_semi"
-    )
-    return slim.groupBy("run_id").cogroup(stored.groupBy("run_id")).applyInPandas(score, PRED_SCHEMA)
+from panelcast.models.fitted import fitted_forecasts
+from panelcast.schemas import LABEL
 
 
 def predict_from_store(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Predictions for ``rows`` (with ``run_id``, date, features, label) from stored models."""
-    return _expression_predictions(rows, models).unionByName(_payload_predictions(rows, models))
+    """``run_id, forecast_dt, y, yhat`` for ``rows`` (with ``run_id``, date, features, label) from stored models."""
+    return fitted_forecasts(rows, models, [LABEL]).select("run_id", "forecast_dt", F.col(LABEL).alias("y"), "yhat")

@@ -1,116 +1,108 @@
 """Piecewise-linear trend with weekly and yearly seasonality, fitted on dates and labels alone.
 
 The model follows the additive decomposition of Taylor and Letham,
-*Forecasting at Scale* (2018): a linear trend whose slope may change at
-changepoints spread over the first 80% of the training history, plus
-Fourier terms of period 7 days (order 3) and 365.25 days (order 10).  The fit
-is a penalized least squares: an L1 penalty on slope changes (solved by
-iteratively reweighted ridge steps) and an L2 penalty on seasonal terms, which
-grows smoothly as the history gets short against the period, so a few months
-of data hardly move the yearly terms.  Time and label are
-scaled per task; forecasts extend the last trend segment.
+*Forecasting at Scale* (2018): a linear trend whose slope may change at 25
+changepoints, spread evenly over the first 80% of the history, plus Fourier terms
+of period 7 days (order 3) and 365.25 days (order 10).  Time runs from 0 to 1 over
+the history and labels are divided by their greatest absolute value.
+
+The fit minimizes the squared error plus ``RIDGE`` times the squares of the slope
+and of the seasonal terms, plus ``lasso`` times the absolute slope changes; the
+greater ``lasso``, the stiffer the trend.  It is exact: for given slope changes the other terms have a closed form, which leaves a
+small problem in the slope changes alone, solved by following its active set.
+Forecasts extend the last trend segment.
 """
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
 
-WEEK, YEAR = 7.0, 365.25
-N_CHANGEPOINTS = 25
-CHANGEPOINT_RANGE = 0.8
-CHANGEPOINT_SCALE = 0.05
-SEASONALITY_SCALE = 10.0
-TREND_SCALE = 5.0
-SHORT_HISTORY_PENALTY = 0.1
-WEEKLY_ORDER = 3
-YEARLY_ORDER = 10
+CHANGEPOINTS = 0.8 * np.arange(1, 26) / 25
+#: Period in days and number of Fourier terms.
+SEASONS = ((7.0, 3), (365.25, 10))
+RIDGE, LASSO = 5.0, 0.05
 
 
-def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
-    k = np.arange(1, order + 1)
-    arg = 2.0 * np.pi * np.outer(days, k) / period
-    return np.column_stack([np.sin(arg), np.cos(arg)])
+def season_terms() -> list[tuple[float, int]]:
+    """Period and order of each pair of sine and cosine."""
+    return [(period, n) for period, order in SEASONS for n in range(1, order + 1)]
 
 
 class TrendSeasonal:
-    def __init__(self, t0, t_span, y_scale, changepoints, coef):
-        self.t0 = float(t0)
-        self.t_span = float(t_span)
-        self.y_scale = float(y_scale)
-        self.changepoints = np.asarray(changepoints, dtype="float64")
-        self.coef = np.asarray(coef, dtype="float64")
+    """A fitted curve: level, slope, slope changes, then sine and cosine of each season term, in units of the label."""
+
+    def __init__(self, origin: float, span: float, coefficients: np.ndarray):
+        self.origin, self.span = float(origin), float(span)
+        self.coefficients = np.asarray(coefficients, dtype="float64")
 
     def design(self, days: np.ndarray) -> np.ndarray:
-        t = (days - self.t0) / self.t_span
-        cols = [np.ones_like(t), t]
-        if len(self.changepoints):
-            cols.append(np.maximum(t[:, None] - self.changepoints[None, :], 0.0))
-        return np.column_stack([*cols, _fourier(days, WEEK, WEEKLY_ORDER), _fourier(days, YEAR, YEARLY_ORDER)])
+        t = (days - self.origin) / self.span
+        turns = 2.0 * np.pi * np.outer(days, [n / period for period, n in season_terms()])
+        waves = np.stack([np.sin(turns), np.cos(turns)], axis=2).reshape(len(days), -1)
+        return np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - CHANGEPOINTS, 0.0), waves])
 
     def predict_days(self, days: np.ndarray) -> np.ndarray:
-        days = np.asarray(days, dtype="float64")
-        if len(days) == 0:
-            return np.zeros(0)
-        return self.design(days) @ self.coef * self.y_scale
+        return self.design(np.asarray(days, dtype="float64")) @ self.coefficients
 
-    def to_bytes(self) -> bytes:
-        buf = io.BytesIO()
-        head = np.array([self.t0, self.t_span, self.y_scale])
-        np.savez(buf, head=head, cp=self.changepoints, coef=self.coef)
-        return buf.getvalue()
 
-    @classmethod
-    def from_bytes(cls, data: bytes) -> "TrendSeasonal":
-        z = np.load(io.BytesIO(data))
-        h = z["head"]
-        return cls(h[0], h[1], h[2], z["cp"], z["coef"])
+def least_absolute(Q: np.ndarray, r: np.ndarray, penalty: float) -> np.ndarray:
+    """The ``c`` that minimizes ``c'Qc - 2r'c + penalty * sum|c|``, for a positive semidefinite ``Q``.
 
-
-def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, iterations: int = 8, counts: np.ndarray | None = None) -> TrendSeasonal:
+    Coefficients enter one at a time, the one that violates its condition most
+    first.  Then the entered ones go to their best values with signs held; one
+    that would change its sign stops at zero and leaves.
+    """
+    c, sign = np.zeros(len(r)), np.zeros(len(r))
+    tolerance = 1e-10 * max(penalty, float(np.abs(r).max(initial=0)))
+    for _ in range(50 * len(r) + 1):
+        gradient = 2 * (Q @ c - r)
+        excess = np.where(sign == 0, np.abs(gradient) - penalty, 0)
+        entering = int(np.argmax(excess))
+        if excess[entering] <= tolerance:
+            break
+        sign[entering] = -np.sign(gradient[entering])
+        while (on := np.flatnonzero(sign)).size:
+            slope = r[on] - penalty / 2 * sign[on] - Q[on] @ c
+            values, axes = np.linalg.eigh(Q[np.ix_(on, on)])
+            curved = values > 1e-12 * max(values[-1], 1e-300)
+            flat = axes[:, ~curved] @ (axes[:, ~curved].T @ slope)
+            # Where the error doesn't change, the penalty alone decides and only a sign can stop the way.
+            endless = np.abs(flat).max() > tolerance
+            way = flat if endless else axes[:, curved] @ (axes[:, curved].T @ slope / values[curved])
+            back = way * sign[on] < 0
+            limits = np.where(back, np.abs(c[on]) / np.where(back, np.abs(way), 1), np.inf)
+            first = int(np.argmin(limits))
+            if not endless and limits[first] >= 1:
+                c[on] += way
+                break
+            if not np.isfinite(limits[first]):
+                break
+            c[on] += limits[first] * way
+            c[on[first]] = sign[on[first]] = 0
+    return c
+
+
+def fit_trend_seasonal(days: np.ndarray, y: np.ndarray, counts: np.ndarray | None = None, lasso: float = LASSO) -> TrendSeasonal:
     """Fit on day numbers (days since 1970-01-01) and labels of the training rows.
 
     ``counts`` gives how many identical rows each (day, label) pair stands
     for; the fit is then the same as over the expanded rows.
     """
-    order = np.argsort(days, kind="stable")
-    days = np.asarray(days, dtype="float64")[order]
-    y = np.asarray(y, dtype="float64")[order]
-    cw = np.ones(len(days)) if counts is None else np.asarray(counts, dtype="float64")[order]
-    t0 = days[0]
-    span = max(days[-1] - t0, 1.0)
-    y_scale = float(np.max(np.abs(y))) or 1.0
-    n = float(cw.sum())
-    # Changepoints at evenly spaced rows of the first 80% of the history.
-    cum = np.cumsum(cw)
-    hist = int(np.floor(n * CHANGEPOINT_RANGE))
-    n_cp = min(N_CHANGEPOINTS, max(hist - 1, 0))
-    if n_cp > 0:
-        ranks = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
-        idx = np.searchsorted(cum, ranks + 1)
-        cps = np.unique((days[idx] - t0) / span)
-    else:
-        cps = np.zeros(0)
-    model = TrendSeasonal(t0, span, y_scale, cps, np.zeros(1))
+    days, y = np.asarray(days, dtype="float64"), np.asarray(y, dtype="float64")
+    weight = np.ones(len(days)) if counts is None else np.asarray(counts, dtype="float64")
+    scale = float(np.abs(y).max()) or 1.0
+    model = TrendSeasonal(days.min(), max(days.max() - days.min(), 1.0), np.zeros(0))
     X = model.design(days)
-    ys = y / y_scale
-    n_cp = len(cps)
-    n_season = X.shape[1] - 2 - n_cp
-    # Prior scales per coefficient: offset and slope, slope changes, seasonal terms.
-    base = np.r_[np.full(2, 1.0 / TREND_SCALE**2), np.zeros(n_cp), np.full(n_season, 1.0 / SEASONALITY_SCALE**2)]
-    periods = np.r_[np.full(2 * WEEKLY_ORDER, WEEK), np.full(2 * YEARLY_ORDER, YEAR)]
-    short = np.r_[np.zeros(2 + n_cp), SHORT_HISTORY_PENALTY * n * (periods / span) ** 4]
-    XtX = X.T @ (X * cw[:, None]) + np.diag(short)
-    Xty = X.T @ (ys * cw)
-    coef = np.linalg.lstsq(XtX + np.diag(base + 1e-8), Xty, rcond=None)[0]
-    sigma2 = max(float(np.sum(cw * (ys - X @ coef) ** 2) / n), 1e-6)
-    for _ in range(iterations):
-        lam = base * sigma2
-        if n_cp:
-            delta = np.abs(coef[2 : 2 + n_cp])
-            lam[2 : 2 + n_cp] = sigma2 / (CHANGEPOINT_SCALE * np.maximum(delta, 1e-4))
-        coef = np.linalg.lstsq(XtX + np.diag(lam + 1e-10), Xty, rcond=None)[0]
-        sigma2 = max(float(np.sum(cw * (ys - X @ coef) ** 2) / n), 1e-6)
-    model.coef = coef
+    gram, moments = X.T @ (X * weight[:, None]), X.T @ (y / scale * weight)
+    changes = np.arange(2, 2 + len(CHANGEPOINTS))
+    smooth = np.setdiff1d(np.arange(X.shape[1]), changes)
+    # The level, the first of the smooth terms, has no penalty.
+    ridge = gram[np.ix_(smooth, smooth)] + np.diag([0.0] + [RIDGE] * (len(smooth) - 1))
+    across = gram[np.ix_(smooth, changes)]
+    solved = np.linalg.solve(ridge, np.column_stack([across, moments[smooth]]))
+    Q = gram[np.ix_(changes, changes)] - across.T @ solved[:, :-1]
+    model.coefficients = np.zeros(X.shape[1])
+    model.coefficients[changes] = least_absolute((Q + Q.T) / 2, moments[changes] - across.T @ solved[:, -1], lasso)
+    model.coefficients[smooth] = solved[:, -1] - solved[:, :-1] @ model.coefficients[changes]
+    model.coefficients *= scale
     return model

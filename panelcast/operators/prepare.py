@@ -24,6 +24,7 @@ from panelcast.sources.tenants import TenantList, filter_tenants
 JOIN_KEYS = ["sku", "store_id", "customer_id", "forecast_dt"]
 SERIES = ["sku", "store_id", "customer_id"]
 DEFAULT_CUTOFF = dt.date(2025, 2, 1)
+FILLS = ("position", "none")
 SPINE_COLUMNS = [
     "sku",
     "store_id",
@@ -104,6 +105,9 @@ def prepare_frame(
     cutoff: dt.date | None = DEFAULT_CUTOFF,
     prices: DataFrame | None = None,
     series: DataFrame | None = None,
+    join: str = "left",
+    fill: str = "position",
+    recorded: bool = False,
 ) -> DataFrame:
     """Build the 14-column prepared dataset (plus the six price columns when ``prices`` is given).
 
@@ -113,6 +117,9 @@ def prepare_frame(
     Interpolation runs after the cutoff, so later rows never fill earlier gaps.
     With ``series`` only the listed series are prepared; gaps are filled within
     a series, so their rows are the same as in the whole dataset.
+    ``join`` is ``left`` or, to keep only days with a sales row, ``inner``;
+    ``fill`` is ``position`` or ``none``.  ``recorded`` adds the column
+    ``label_recorded``, false where a label was missing before gaps were filled.
 
     The join runs on plain key columns that encode null-safe equality, and
     the spine is clustered by the series part of the key.  When the session
@@ -132,7 +139,7 @@ def prepare_frame(
     spine, key_cols = _keyed(spine, JOIN_KEYS)
     sold, _ = _keyed(sold.select(*JOIN_KEYS, "sellout", "sellout_raw"), JOIN_KEYS)
     series_cols = key_cols[:6]
-    joined = spine.repartition(*series_cols).join(sold.drop(*JOIN_KEYS), key_cols, "left")
+    joined = spine.repartition(*series_cols).join(sold.drop(*JOIN_KEYS), key_cols, join)
     extra_order: list[str] = []
     if prices is not None:
         priced = scan_prices(prices, customers, stores)
@@ -141,15 +148,15 @@ def prepare_frame(
         priced, _ = _keyed(priced.select(*JOIN_KEYS, *PRICE_COLUMNS), JOIN_KEYS)
         joined = joined.join(priced.drop(*JOIN_KEYS), key_cols, "left")
         extra_order = list(PRICE_COLUMNS)
-    filled = interpolate_by_position(
-        joined,
-        series_cols,
-        interpolation_order(extra_order),
-        ["sellout", "sellout_raw"],
-    )
+    if recorded:
+        joined = joined.withColumn("label_recorded", F.col("sellout_raw").isNotNull())
+    if fill not in FILLS:
+        raise ValueError(f"unknown way to fill gaps: {fill!r}")
+    gaps = ["sellout", "sellout_raw"]
+    filled = interpolate_by_position(joined, series_cols, interpolation_order(extra_order), gaps) if fill == "position" else joined
     cols = [F.col(c) for c in SPINE_COLUMNS] + [F.col("sellout"), F.col("sellout_raw")]
     cols += calendar_columns("forecast_dt")
-    cols += [F.col(c) for c in extra_order]
+    cols += [F.col(c) for c in extra_order] + [F.col("label_recorded")] * recorded
     return filled.select(*cols)
 
 

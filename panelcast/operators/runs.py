@@ -76,9 +76,11 @@ def mean_window_score(winners: DataFrame) -> DataFrame:
     return winners.groupBy(*SERIES).agg(F.avg("mape").alias("avg_mape"), F.count(F.lit(1)).alias("n_windows"))
 
 
-def series_candidates(winners: DataFrame) -> DataFrame:
+def series_candidates(winners: DataFrame, by_experiment: bool = False) -> DataFrame:
     """Per series: mean winner score and the latest winner, in one aggregation.
 
+    With ``by_experiment`` there is a candidate for each experiment of a series.
+
     ``min_by`` over (end descending, start ascending, run_id) picks the same
     run as the ranked window of ``latest_run_per_series`` without a second
     exchange or join.
@@ -89,7 +91,7 @@ def series_candidates(winners: DataFrame) -> DataFrame:
         F.unix_date(text_date("test_start_dt")).alias("s"),
         F.col("run_id").alias("r"),
     )
-    return winners.groupBy(*SERIES).agg(
+    return winners.groupBy(*(["experiment"] if by_experiment else []), *SERIES).agg(
         F.avg("mape").alias("avg_mape"),
         F.min_by("run_id", order).alias("run_id"),
     )
@@ -158,6 +160,40 @@ def promotion_decisions(lookup: DataFrame) -> DataFrame:
     )
 
 
+def decisions_in_turn(candidates: DataFrame, champions: DataFrame) -> DataFrame:
+    """Decide on the candidates of several experiments one after another, each seeing what the earlier ones registered.
+
+    ``candidates`` has ``turn``, ``experiment``, the series, ``avg_mape``, ``run_id``
+    and the run's own ``score``; ``champions`` the series, the latest ``version`` of
+    its name, ``champion_run_id`` (null: none) and ``old_metric``.  Each series is
+    decided by itself, over its candidates in order.
+    """
+    made = "struct<experiment: string, run_id: string, new_metric: double, old_metric: double, is_first_model: boolean, status: string, version: int>"
+    state = f"struct<version: int, run_id: string, metric: double, decisions: array<{made}>>"
+
+    def decide(now: Column, new: Column) -> Column:
+        status = (
+            F.when(now["run_id"].isNull(), F.lit(FIRST))
+            .when(now["metric"].isNull(), F.lit(FAILED))
+            .when((now["run_id"] == new["run_id"]) | (new["avg_mape"] >= now["metric"]), F.lit(NOT_REGISTERED))
+            .otherwise(F.lit(IMPROVED))
+        )
+        registered = status.isin(FIRST, IMPROVED)
+        version = F.when(registered, now["version"] + 1)
+        decision = F.struct(new["experiment"], new["run_id"], new["avg_mape"], now["metric"], now["run_id"].isNull(), status, version).cast(made)
+        return F.struct(
+            F.coalesce(version, now["version"]),
+            F.when(registered, new["run_id"]).otherwise(now["run_id"]),
+            F.when(registered, new["score"]).otherwise(now["metric"]),
+            F.concat(now["decisions"], F.array(decision)),
+        ).cast(state)
+
+    listed = candidates.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("turn", "experiment", "avg_mape", "run_id", "score"))).alias("new"))
+    start = F.struct(F.coalesce("version", F.lit(0)), F.col("champion_run_id"), F.col("old_metric"), F.array().cast(f"array<{made}>")).cast(state)
+    decided = listed.join(champions, SERIES, "left").select(*SERIES, F.explode(F.aggregate("new", start, decide)["decisions"]).alias("d"))
+    return decided.select("d.experiment", *SERIES, "d.new_metric", "d.old_metric", "d.is_first_model", "d.status", "d.version", "d.run_id")
+
+
 def registry_next_versions(decisions: DataFrame, registry: DataFrame, created_at: Column | None = None) -> DataFrame:
     """New registry rows for first and improved series: next version number per name."""
     created_at = created_at if created_at is not None else F.current_timestamp()

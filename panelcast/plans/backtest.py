@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
-from panelcast.models import grouped, linear, mean
+from panelcast.models import grouped, linear, mean, plugins, trend
 from panelcast.models.store import predict_from_store
 from panelcast.operators import catalog as cat
 from panelcast.operators import tasks as T
 from panelcast.operators.fingerprint import dataset_fingerprint
 from panelcast.plans.catalog import SELECT_SERIES_SQL
-from panelcast.plans.preparation import PREPARED_DATASET_SQL, prepare_dataset, prepared_frame
-from panelcast.schemas import LABEL, RUN_HISTORY
+from panelcast.plans.preparation import PREPARED_DATASET_SQL, preparation_settings, prepare_dataset, prepared_frame
+from panelcast.schemas import LABEL, RUN_HISTORY, STORED_MODELS
 from panelcast.session import cut_lineage, new_work_dir
 from panelcast.sources.files import path_exists
 from panelcast.sources.tables import Tables
+from panelcast.sources.tenants import tenant_lists
 
 SERIES = T.SERIES
 WINDOW_KEY = T.WINDOW_KEY
@@ -42,6 +43,7 @@ class BacktestFrames:
     tasks: DataFrame
     windows: DataFrame
     split: DataFrame
+    settings: str
 
 
 def backtest_frames(spark: SparkSession, data_dir: str, prepared: DataFrame | None = None) -> BacktestFrames:
@@ -52,7 +54,7 @@ def backtest_frames(spark: SparkSession, data_dir: str, prepared: DataFrame | No
     tasks = T.expand_tasks(selected)
     windows = T.series_windows(selected)
     split = T.backtest_split(prepared, windows)
-    return BacktestFrames(prepared, selected, tasks, windows, split)
+    return BacktestFrames(prepared, selected, tasks, windows, split, preparation_settings(*tenant_lists(t.selection)))
 
 
 # ---------------------------------------------------------------- family fits
@@ -64,20 +66,20 @@ def family_rows(f: BacktestFrames, family: str) -> DataFrame:
     return f.split.where(T.usable()).join(fam_tasks, WINDOW_KEY, "inner")
 
 
-def fit_family(rows: DataFrame, family: str, n_trees: int = 100) -> tuple[DataFrame, DataFrame]:
+def fit_family(rows: DataFrame, family: str, n_trees: int = 100, lasso: float = trend.LASSO) -> tuple[DataFrame, DataFrame]:
     """(predictions, models) of one family; models carry status and error per task."""
     if family == "linear":
         preds, coefs = linear.fit_predict(rows, FIT_KEY, materialize=cut_lineage)
-        models = coefs.select(*FIT_KEY, "intercept", "coefficients", F.lit(None).cast("binary").alias("payload"), F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("error"))
-        return preds, models
+        return preds, _finished(coefs)
     if family == "mean":
         preds, means = mean.fit_predict(rows, FIT_KEY, materialize=cut_lineage)
-        models = means.select(*FIT_KEY, "intercept", "coefficients", F.lit(None).cast("binary").alias("payload"), F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("error"))
-        return preds, models
-    result = cut_lineage(grouped.fit_grouped(rows, FIT_KEY, family, n_trees=n_trees))
-    preds, models = grouped.split_result(result, FIT_KEY)
-    models = models.select(*FIT_KEY, F.lit(None).cast("double").alias("intercept"), F.lit(None).cast("array<double>").alias("coefficients"), "payload", "status", "error")
-    return preds, models
+        return preds, _finished(means)
+    result = cut_lineage(grouped.fit_grouped(rows, FIT_KEY, family, n_trees=n_trees, lasso=lasso))
+    return grouped.split_result(result, FIT_KEY)
+
+
+def _finished(coefficients: DataFrame) -> DataFrame:
+    return coefficients.select(*FIT_KEY, "intercept", "coefficients", F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("error"))
 
 
 def task_scores(preds: DataFrame) -> DataFrame:
@@ -280,7 +282,56 @@ def backtest_custom_model(spark: SparkSession, data_dir: str, experiment: str =
     return _family_job(spark, data_dir, "custom", experiment, out_dir)
 
 
-ALL_FAMILIES = ["linear", "forest", "trend_seasonal", "custom"]
+def family_scores(f: BacktestFrames, family: str, **options) -> DataFrame:
+    """Per task of one family with usable train and validation rows: their counts, MSE and MAPE."""
+    preds, _ = fit_family(family_rows(f, family), family, **options)
+    counts = T.usable_counts(f.split).select(*WINDOW_KEY, "n_train")
+    return task_scores(preds).join(counts, WINDOW_KEY).select(*WINDOW_KEY, "n_train", F.col("n_scored").alias("n_val"), "mse", "mape")
+
+
+def backtest_random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of a seeded forest on every selected series and window, so that its runs can be checked one by one."""
+    return family_scores(backtest_frames(spark, data_dir), "forest")
+
+
+#: Penalty on slope changes for a trend that bends only where the history insists.
+STIFF_TREND = 0.2
+
+
+def backtest_trend_seasonal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of a stiff trend with weekly and yearly seasons on every selected series and window."""
+    return family_scores(backtest_frames(spark, data_dir), "trend_seasonal", lasso=STIFF_TREND).drop("n_train")
+
+
+def backtest_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest custom models: least squares where the catalog names a module for the series, otherwise the mean label.
+
+    ``source`` tells whether the series' own model ran or the one its name stands for.
+    """
+    f = backtest_frames(spark, data_dir)
+    module = Tables(spark, data_dir).model_catalog.groupBy(*SERIES).agg(F.min(grouped.MODULE).alias(grouped.MODULE))
+    custom = f.tasks.where(F.col("model_type").isNotNull() & (T.family_of(F.col("model_type")) == "custom"))
+    tasks = cut_lineage(custom.select(*FIT_KEY).distinct().join(module, SERIES))
+    # Names stand for code that somebody wrote, so there are few.
+    names = [row.model_type for row in tasks.select("model_type").distinct().collect()]
+    registry = {(name, None): plugins.ModelPlugin(name, plugins.mean_fit, plugins.mean_predict) for name in names}
+    registry[plugins.MODULE + "*", None] = plugins.ModelPlugin("least squares", plugins.ols_fit, plugins.ols_predict)
+    key = [*FIT_KEY, grouped.MODULE]
+    rows = f.split.where(T.usable()).join(tasks, WINDOW_KEY)
+    preds, models = grouped.split_result(cut_lineage(grouped.fit_grouped(rows, key, "custom", plugins=registry)), key)
+    ready = T.task_readiness(tasks, f.split).join(models.select(*FIT_KEY, F.col("status").alias("fit")), FIT_KEY, "left")
+    finished = F.col("ready") & F.coalesce(F.col("fit") == "FINISHED", F.lit(False))
+    return ready.join(task_scores(preds).select(*FIT_KEY, "mse"), FIT_KEY, "left").select(
+        *FIT_KEY,
+        F.when(F.col(grouped.MODULE).isNotNull(), F.lit("series")).otherwise(F.lit("name")).alias("source"),
+        F.when(finished, F.lit("FINISHED")).otherwise(F.lit("FAILED")).alias("status"),
+        "n_val",
+        F.when(finished, F.col("mse")).alias("mse"),
+    )
+
+
+BUILT_IN = ["linear", "forest", "trend_seasonal"]
+ALL_FAMILIES = [*BUILT_IN, "custom"]
 
 
 def _without_logged(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -290,21 +341,29 @@ def _without_logged(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
     return df.join(spark.read.parquet(table).select("run_id"), "run_id", "left_anti")
 
 
-def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], experiment: str, out_dir: str, task_filter: DataFrame | None = None) -> tuple[dict[str, str], DataFrame]:
-    """Fit the families, then append predictions, models, run details and runs under ``out_dir``.
+@dataclass
+class FittedBacktest:
+    """What a backtest found: a run for every task, validation predictions, and the models of finished runs."""
+
+    runs: DataFrame
+    predictions: DataFrame
+    models: DataFrame
 
-    Returns the tables' paths and the ids of this job's runs, logged now or before.
 
-    Run ids are a function of the task and the data fingerprint, so every
-    table skips the runs it already holds, and the run log, written last,
-    is the commit point of the whole job.
+def fit_backtest(
+    f: BacktestFrames, families: list[str], experiment: str, task_filter: DataFrame | None = None, other_tasks: DataFrame | None = None
+) -> FittedBacktest:
+    """Fit the tasks of the families, or those of them in ``task_filter``.
+
+    ``other_tasks``, which no family fits, get failed runs.  Run ids are a function
+    of the task and the data fingerprint, so the same backtest has the same runs.
     """
     # Every family, the scores and the window counts read the split from here.
     f = replace(f, split=cut_lineage(f.split))
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     fingerprint = dataset_fingerprint(f.prepared).first()["fingerprint"]
     run_id = run_id_expr(experiment, fingerprint)
-    preds_all, models_all, keys_all = None, None, None
+    preds_all, models_all, keys_all = None, None, other_tasks
     for family in families:
         if family == "mean":
             rows = f.split.where(T.usable()).withColumn("model_type", F.lit(MEAN_BASELINE))
@@ -318,26 +377,32 @@ def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], e
         preds, models = fit_family(rows, family)
         models = models.withColumn("family", F.lit(family))
         preds_all = preds if preds_all is None else preds_all.unionByName(preds)
-        models_all = models if models_all is None else models_all.unionByName(models)
+        models_all = models if models_all is None else models_all.unionByName(models, allowMissingColumns=True)
         keys_all = keys if keys_all is None else keys_all.unionByName(keys)
 
-    paths = {k: f"{out_dir}/{k}" for k in ("runs", "run_details", "predictions", "models")}
     records = run_records(f, keys_all.distinct(), task_scores(preds_all), models_all, experiment, fingerprint, started)
     records = cut_lineage(records.dropDuplicates(["run_id"]))
     finished = records.where(F.col("status") == "FINISHED").select("run_id")
-    runs = cut_lineage(_without_logged(spark, records, paths["runs"]))
-    _without_logged(spark, preds_all.withColumn("run_id", run_id), paths["predictions"]).write.mode("append").parquet(
-        paths["predictions"]
-    )
-    (
-        _without_logged(spark, models_all.withColumn("run_id", run_id).join(finished, "run_id", "left_semi"), paths["models"])
-        .withColumn("features", F.array(*[F.lit(c) for c in T.FEATURES]))
-        .write.mode("append")
-        .parquet(paths["models"])
-    )
+    models = models_all.withColumn("run_id", run_id).join(finished, "run_id", "left_semi").withColumn("preparation", F.lit(f.settings))
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in STORED_MODELS.fields if field.name not in models.columns}
+    return FittedBacktest(records, preds_all.withColumn("run_id", run_id), models.withColumns(absent))
+
+
+def _log_backtest(spark: SparkSession, f: BacktestFrames, families: list[str], experiment: str, out_dir: str, task_filter: DataFrame | None = None) -> tuple[dict[str, str], DataFrame]:
+    """Fit the families, then append predictions, models, run details and runs under ``out_dir``.
+
+    Returns the tables' paths and the ids of this job's runs, logged now or before.
+    Every table skips the runs it already holds, and the run log, written last, is
+    the commit point of the whole job.
+    """
+    fitted = fit_backtest(f, families, experiment, task_filter)
+    paths = {k: f"{out_dir}/{k}" for k in ("runs", "run_details", "predictions", "models")}
+    runs = cut_lineage(_without_logged(spark, fitted.runs, paths["runs"]))
+    _without_logged(spark, fitted.predictions, paths["predictions"]).write.mode("append").parquet(paths["predictions"])
+    _without_logged(spark, fitted.models, paths["models"]).write.mode("append").parquet(paths["models"])
     _without_logged(spark, runs.select(*RUN_DETAIL_COLUMNS), paths["run_details"]).write.mode("append").parquet(paths["run_details"])
     runs.select(*RUN_LOG_COLUMNS).write.mode("append").parquet(paths["runs"])
-    return paths, records.select("run_id")
+    return paths, fitted.runs.select("run_id")
 
 
 def run_backtest(
@@ -410,7 +475,7 @@ def run_pending(spark: SparkSession, data_dir: str, experiment: str, run_log: st
 
 
 def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, out_dir: str | None = None) -> DataFrame:
-    """Backtest every family, save each run's fitted model keyed by run_id, load the store back and re-score.
+    """Backtest every built-in family, save each run's fitted model keyed by run_id, load the store back and re-score.
 
     Each stored model predicts its run's validation rows again; ``same`` tells
     whether those predictions equal the ones logged at fitting time, so a model
@@ -418,7 +483,7 @@ def model_store(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EX
     """
     out_dir = out_dir or new_work_dir(spark, "model-store")
     f = backtest_frames(spark, data_dir, prepare_dataset(spark, data_dir, out_dir=out_dir, export_csv=False))
-    paths, own = _log_backtest(spark, f, ALL_FAMILIES, experiment, out_dir)
+    paths, own = _log_backtest(spark, f, BUILT_IN, experiment, out_dir)
 
     def stored_models() -> DataFrame:
         return spark.read.parquet(paths["models"]).join(own, "run_id", "left_semi")

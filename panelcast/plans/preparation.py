@@ -8,6 +8,7 @@ checks run on its output (missing values, fingerprint, file round trips).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import calendar_columns
 from panelcast.operators import prepare as prep
 from panelcast.operators.fingerprint import dataset_fingerprint as fingerprint_rows
+from panelcast.operators.frames import filter_date_range
 from panelcast.operators.profile import incomplete_rows as rows_with_missing
 from panelcast.operators.profile import null_profile as missing_per_column
 from panelcast.operators.profile import zero_sales_days as zero_label_rows
@@ -41,15 +43,33 @@ def prepared_frame(
     stores: TenantList | None = None,
     with_prices: bool = False,
     series: DataFrame | None = None,
+    recorded: bool = False,
 ) -> DataFrame:
     """The prepared dataset, or only the listed series of it, as a lazy plan (nothing written)."""
     t = Tables(spark, data_dir)
     c, s = _tenants(t, customers, stores)
     return prep.prepare_frame(
-        t.sellout_timeseries, t.sellout_derived, c, s, cutoff, prices=t.sellout_raw if with_prices else None, series=series
+        t.sellout_timeseries, t.sellout_derived, c, s, cutoff, prices=t.sellout_raw if with_prices else None, series=series, recorded=recorded
     )
 
 
+def preparation_settings(customers: TenantList, stores: TenantList, cutoff: dt.date | None = prep.DEFAULT_CUTOFF) -> str:
+    """What a dataset was prepared with, as the text that is kept with the models trained on it."""
+    settings = {"customers": customers, "stores": stores, "cutoff": cutoff and cutoff.isoformat(), "join": "left", "fill": "position"}
+    return json.dumps(settings, ensure_ascii=False, sort_keys=True)
+
+
+def replay_preparation(tables: Tables, settings: str) -> DataFrame:
+    """Prepare the rows that arrived since a model's dataset was cut off, the way its settings say.
+
+    Older rows are not read, so they never fill a gap of newer ones.
+    """
+    kept = json.loads(settings)
+    new_from = kept["cutoff"] and dt.date.fromisoformat(kept["cutoff"])
+    promotions, sales = (filter_date_range(df, "forecast_dt", start=new_from) for df in (tables.sellout_timeseries, tables.sellout_derived))
+    return prep.prepare_frame(promotions, sales, kept["customers"], kept["stores"], cutoff=None, join=kept["join"], fill=kept["fill"])
+
+
 def default_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 

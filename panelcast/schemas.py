@@ -166,6 +166,11 @@ FITTED_MODELS = _struct(
     ("nodes", _array(_node)),
 )
 
+# Models that backtests store: the same columns and some for what else they fit.
+# ``span_days`` belongs to a trend with seasons, ``payload`` to a plug-in, and
+# ``preparation`` holds the settings that the training rows were prepared with.
+STORED_MODELS = T.StructType([*FITTED_MODELS.fields, *_struct(("span_days", _d), ("payload", T.BinaryType()), ("preparation", _s)).fields])
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "sellout_timeseries": SELLOUT_TIMESERIES,
     "sellout_derived": SELLOUT_DERIVED,
