@@ -2,8 +2,13 @@
 
 Tokens are summed per source, which gives each source's repetition rate: its
 target divided by its size.  Every document is taken ``floor(rate)`` times,
-plus once more with a probability equal to the fraction, decided by a seeded
-hash of its id; the same input gives the same mixture on every run.
+plus once more with a probability equal to the fraction, decided by seeded
+hashes; the same input gives the same mixture on every run.
+
+The extra copies of a source are drawn in order of size.  Each document's chance
+takes up the rest that those before it left, so among documents of similar size
+there are as many extra copies as expected, give or take one, and long documents
+don't pull a source away from its target.  Large sources are ordered in groups.
 
 Targets share the size of the whole corpus by weight.  A source is repeated at
 most ``max_repeats`` times; what it can't take is shared among the others by
@@ -25,6 +30,8 @@ from panelcast.session import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
+#: Documents of a source that are put in order together.
+GROUP_ROWS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = 3) -> DataFrame:
@@ -73,14 +80,20 @@ def copies_to_take(
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) / F.lit(float(2**53))
+    group = ["no_source", "named", "cell"]
+    at = F.row_number().over(Window.partitionBy(*group).orderBy("size", F.xxhash64(F.lit(seed), id_col), id_col))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *group), 11) / F.lit(float(2**53))
+    part = F.col("rate") - F.floor("rate")
+    cells = 1 + sized.count() // GROUP_ROWS
     # Nulls match through the pair of columns, which keeps this an equality join.
     key = lambda name: [F.col(name).isNull().alias("no_source"), F.coalesce(name, F.lit("")).alias("named")]
     return (
         sized.select(id_col, "size", *key("source"))
         .join(targets.select("source_size", "target", *key("source")), ["no_source", "named"])
         .withColumn("rate", rate)
-        .withColumn("copies", F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("bigint"))
+        .withColumn("cell", F.pmod(F.xxhash64(id_col), F.lit(cells)))
+        .withColumn("at", at)
+        .withColumn("copies", F.floor("rate") + F.floor(F.col("at") * part + start) - F.floor((F.col("at") - 1) * part + start))
         .select(id_col, "size", "source_size", "target", "copies")
     )
 

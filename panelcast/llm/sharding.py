@@ -4,7 +4,8 @@ Texts are dealt by hash into a fixed number of ordered units, so equal texts
 share a unit and the table of unit sizes is bounded whatever the corpus size.
 The shards are contiguous runs of units: a binary search finds the smallest
 capacity with which a greedy left-to-right fill needs no more shards than
-asked for, and the runs are cut at that capacity.  A unit larger than the fair
+asked for.  Within that capacity the runs are cut as near as possible to equal
+shares of what is left, so the last shards don't end up short.  A unit larger than the fair
 share of what is left gets a shard of its own first, so one huge group of
 copies does not leave other shards empty.
 
@@ -54,12 +55,23 @@ WITH listed AS (
                                 struct(g.used AS used, g.fill + u.size AS fill))).used <= p.shards,
          struct(s.low AS low, c AS high), struct(c + 1 AS low, s.high AS high)))[0])).low AS capacity
   FROM bounds
+), packed AS (
+  -- From the right: what the last 1, 2, ... shards can hold at most, as running totals.
+  SELECT *, aggregate(
+    reverse(units), struct(CAST(array() AS ARRAY<BIGINT>) AS held, 0L AS fill, 0L AS seen),
+    (g, u) -> IF(g.fill + u.size > capacity, struct(array_append(g.held, g.seen) AS held, u.size AS fill, g.seen + u.size AS seen),
+                 struct(g.held AS held, g.fill + u.size AS fill, g.seen + u.size AS seen)),
+    g -> array_append(g.held, g.seen)) AS held
+  FROM searched
 )
 SELECT big_units, capacity, p.shards AS filled, aggregate(
-  units, struct(CAST(array() AS ARRAY<BIGINT>) AS cuts, 0L AS fill),
-  (g, u) -> IF(g.fill + u.size > capacity, struct(array_append(g.cuts, u.unit) AS cuts, u.size AS fill),
-               struct(g.cuts AS cuts, g.fill + u.size AS fill))).cuts AS cuts
-FROM searched
+  units, struct(CAST(array() AS ARRAY<BIGINT>) AS cuts, 0L AS fill, p.left AS rest, p.shards AS shards),
+  -- ``rest`` counts from the open shard on and ``shards`` includes it.
+  (g, u) -> IF(g.shards > 1 AND g.fill > 0 AND (g.fill + u.size > capacity
+                 OR ((2 * g.fill + u.size) * g.shards > 2 * g.rest AND g.rest - g.fill <= held[least(g.shards - 1, size(held)) - 1])),
+               struct(array_append(g.cuts, u.unit) AS cuts, u.size AS fill, g.rest - g.fill AS rest, g.shards - 1 AS shards),
+               struct(g.cuts AS cuts, g.fill + u.size AS fill, g.rest AS rest, g.shards AS shards))).cuts AS cuts
+FROM packed
 """
 
 
