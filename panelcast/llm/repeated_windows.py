@@ -5,7 +5,8 @@
    document goes on, the others are already known to repeat it.  So a passage
    that a third of all documents share makes one row for each slice.
 2. Hashes are dealt to ranges, in arrays, and counted there.  Where several
-   documents have a hash, all but the smallest id hear of it.
+   documents have a hash, all but the smallest id hear of it.  Answers travel in
+   arrays too, one for each bucket of documents, and meet the texts there.
 3. Each text finds its repeated windows again and merges them into the longest
    runs of words to remove.
 
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import map_batches, map_runs, whole_text
@@ -41,7 +42,7 @@ BASES = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 
 RUNS = pa.list_(pa.struct([("text", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
 SENT = "range bigint, doc_ids array<bigint>, hashes array<bigint>, runs array<struct<text: bigint, start: bigint, end: bigint>>"
-HEARD = "doc_id bigint, hashes array<bigint>, runs array<struct<text: bigint, start: bigint, end: bigint>>"
+HEARD = "bucket bigint, doc_ids array<bigint>, hashes array<bigint>, runs array<struct<text: bigint, start: bigint, end: bigint>>"
 
 
 def word_hashes(text: str, known: WordHashes) -> np.ndarray:
@@ -123,53 +124,102 @@ def find_windows(ranges: int, slice_size: int) -> Callable[[Iterator[pa.RecordBa
     return run
 
 
-def count_windows(table: pa.Table, starts: np.ndarray) -> pa.Table:
-    """What each document hears about its windows: the hashes that a smaller document has."""
-    out = []
-    done = table.filter(pc.is_valid(table.column("runs")))
-    if done.num_rows:
-        out.append(pa.table([pc.list_flatten(done.column("doc_ids")), done.column("hashes"), done.column("runs")], ["doc_id", "hashes", "runs"]))
-    for start, end in zip(starts, [*starts[1:], table.num_rows], strict=True):
-        rows = table.slice(start, end - start)
-        if rows.column("range")[0].as_py() < 0:
-            continue
-        hashes, ids = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("hashes", "doc_ids"))
-        order = np.argsort(hashes)
-        same = np.diff(hashes[order]) == 0
-        order = order[np.append(same, False) | np.append(False, same)]
-        order = order[np.lexsort((ids[order], hashes[order]))]
-        hashes, ids = hashes[order], ids[order]
-        if not len(ids):
-            continue
-        new = np.concatenate([[True], np.diff(hashes) != 0])
-        later = ids != ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        hashes, ids = hashes[later], ids[later]
-        by_doc = np.argsort(ids, kind="stable")
-        docs, firsts = np.unique(ids[by_doc], return_index=True)
-        lists = pa.ListArray.from_arrays(pa.array([*firsts.tolist(), len(ids)], pa.int32()), pa.array(hashes[by_doc]))
-        out.append(pa.table([pa.array(docs), lists, pa.nulls(len(docs), RUNS)], ["doc_id", "hashes", "runs"]))
-    return pa.concat_tables(out) if out else None
+def bucket_of(ids, buckets: int):
+    """The bucket of a document, for an array of ids; ``bucket_column`` does the same in Spark."""
+    return np.mod(ids ^ ids >> 16 ^ ids >> 32, buckets)
+
+
+def bucket_column(doc_id: Column, buckets: int) -> Column:
+    mixed = doc_id.bitwiseXOR(F.shiftright(doc_id, 16)).bitwiseXOR(F.shiftright(doc_id, 32))
+    return F.pmod(mixed, F.lit(buckets).cast("bigint"))
+
+
+def count_windows(buckets: int) -> Callable[[pa.Table, np.ndarray], pa.Table | None]:
+    """What documents hear about their windows: the hashes that a smaller document has."""
+
+    def run(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
+        answers = [(np.zeros(0, np.int64),) * 2]
+        for start, end in zip(starts, [*starts[1:], table.num_rows], strict=True):
+            rows = table.slice(start, end - start)
+            if rows.column("range")[0].as_py() < 0:
+                continue
+            hashes, ids = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("hashes", "doc_ids"))
+            order = np.argsort(hashes)
+            same = np.diff(hashes[order]) == 0
+            order = order[np.append(same, False) | np.append(False, same)]
+            order = order[np.lexsort((ids[order], hashes[order]))]
+            hashes, ids = hashes[order], ids[order]
+            if len(ids):
+                new = np.concatenate([[True], np.diff(hashes) != 0])
+                later = ids != ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                answers.append((ids[later], hashes[later]))
+        ids, hashes = map(np.concatenate, zip(*answers, strict=True))
+        order = np.lexsort((ids, bucket_of(ids, buckets)))
+        ids, hashes = ids[order], hashes[order]
+        used, firsts = np.unique(bucket_of(ids, buckets), return_index=True)
+        lists = [pa.ListArray.from_arrays(pa.array([*firsts.tolist(), len(ids)], pa.int32()), pa.array(x)) for x in (ids, hashes)]
+        out = [pa.table([pa.array(used, pa.int64()), *lists, pa.nulls(len(used), RUNS)], ["bucket", "doc_ids", "hashes", "runs"])]
+        done = table.filter(pc.is_valid(table.column("runs")))
+        if done.num_rows:
+            own = pc.list_flatten(done.column("doc_ids")).to_numpy()
+            out.append(pa.table([pa.array(bucket_of(own, buckets)), *[done.column(c) for c in ("doc_ids", "hashes", "runs")]], ["bucket", "doc_ids", "hashes", "runs"]))
+        return pa.concat_tables(out)
+
+    return run
+
+
+class Answers:
+    """What the documents of one bucket have heard."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
+        self.runs: dict[int, list[dict]] = {}
+
+    def add(self, doc_ids: pa.ListScalar, hashes: pa.ListScalar, runs: pa.ListScalar) -> None:
+        if runs.is_valid:
+            self.runs.setdefault(doc_ids.values[0].as_py(), []).extend(runs.as_py())
+        else:
+            self.parts.append((doc_ids.values.to_numpy(), hashes.values.to_numpy()))
+
+    def about(self, doc_id: int) -> tuple[np.ndarray, list[dict]]:
+        if self.parts:
+            ids, hashes = map(np.concatenate, zip(*self.parts, strict=True))
+            order = np.argsort(ids, kind="stable")
+            self.ids, self.hashes, self.parts = ids[order], hashes[order], []
+        return self.hashes[slice(*np.searchsorted(self.ids, [doc_id, doc_id + 1]))], self.runs.get(doc_id, [])
 
 
 def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out the words of each text that its repeated windows cover."""
-    known = WordHashes()
+    """Leave out the words of each text that its repeated windows cover.
+
+    Rows come by bucket, first the answers and then the texts.
+    """
+    known, bucket, answers = WordHashes(), None, Answers()
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        counts, removed, rest = [], [], []
-        for text, hashes, runs in zip(batch.column("text"), batch.column("hashes"), batch.column("runs").to_pylist(), strict=True):
+        docs, counts, removed, rest = [], [], [], []
+        columns = [batch.column(c) for c in ("text", "doc_ids", "hashes", "runs")]
+        for at, (number, doc) in enumerate(zip(batch.column("bucket").to_pylist(), batch.column("doc_id").to_pylist(), strict=True)):
+            if number != bucket:
+                bucket, answers = number, Answers()
+            text, *heard = (column[at] for column in columns)
+            if not text.is_valid:
+                answers.add(*heard)
+                continue
             text = text.as_py()
             words = text.encode().split()
-            gone = [(r["start"], r["end"]) for r in runs or () if r["text"] == xxhash.xxh64_intdigest(text.encode()) >> 1]
-            if hashes.is_valid and len(hashes):
-                own = window_hashes(word_hashes(text, known), BASES[0]).view(np.int64)
-                gone += covered_runs(np.isin(own, hashes.values.to_numpy()))
+            hashes, runs = answers.about(doc)
+            gone = [(r["start"], r["end"]) for r in runs if r["text"] == xxhash.xxh64_intdigest(text.encode()) >> 1]
+            if len(hashes):
+                gone += covered_runs(np.isin(window_hashes(word_hashes(text, known), BASES[0]).view(np.int64), hashes))
             gone = joined_runs(gone)
             edges = [0, *[edge for run in gone for edge in run], len(words)]
+            docs.append(doc)
             counts.append(len(words))
             removed.append([{"start": a, "end": b} for a, b in gone])
             rest.append(b" ".join(word for a, b in zip(edges[::2], edges[1::2], strict=True) for word in words[a:b]).decode())
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, kind), pa.array(rest, pa.string())], names=["doc_id", "n_words", "removed", "kept"])
+        arrays = [pa.array(docs, pa.int64()), pa.array(counts, pa.int64()), pa.array(removed, kind), pa.array(rest, pa.string())]
+        yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_words", "removed", "kept"])
 
 
 def joined_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -189,13 +239,12 @@ def without_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word and the space after it take about six bytes.
     ranges = max(4 * parts, size // (6 * RANGE))
-    heard = map_runs(map_batches(texts, find_windows(ranges, slice_size), SENT), ["range"], [], count_windows, HEARD)
-    per_doc = heard.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"), F.flatten(F.collect_list("runs")).alias("runs"))
-    kept = map_batches(
-        texts.join(per_doc, "doc_id", "left").select("doc_id", "text", "hashes", "runs"),
-        keep_rest,
-        "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept string",
-    )
+    # An odd number tells apart ids that are all even.
+    buckets = ranges | 1
+    heard = map_runs(map_batches(texts, find_windows(ranges, slice_size), SENT), ["range"], [], count_windows(buckets), HEARD)
+    rows = heard.unionByName(texts.withColumn("bucket", bucket_column(F.col("doc_id"), buckets)), allowMissingColumns=True)
+    met = rows.repartition(parts, "bucket").sortWithinPartitions("bucket", F.col("text").isNotNull())
+    kept = map_batches(met, keep_rest, "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept string")
     return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
