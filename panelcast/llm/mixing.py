@@ -87,12 +87,11 @@ def copies_to_take(
     cells = 1 + sized.count() // GROUP_ROWS
     # Nulls match through the pair of columns, which keeps this an equality join.
     key = lambda name: [F.col(name).isNull().alias("no_source"), F.coalesce(name, F.lit("")).alias("named")]
+    # In order before the join, so that a large source is spread by its cells.
+    placed = sized.select(id_col, "size", *key("source")).withColumn("cell", F.pmod(F.xxhash64(id_col), F.lit(cells))).withColumn("at", at)
     return (
-        sized.select(id_col, "size", *key("source"))
-        .join(targets.select("source_size", "target", *key("source")), ["no_source", "named"])
+        placed.join(targets.select("source_size", "target", *key("source")), ["no_source", "named"])
         .withColumn("rate", rate)
-        .withColumn("cell", F.pmod(F.xxhash64(id_col), F.lit(cells)))
-        .withColumn("at", at)
         .withColumn("copies", F.floor("rate") + F.floor(F.col("at") * part + start) - F.floor((F.col("at") - 1) * part + start))
         .select(id_col, "size", "source_size", "target", "copies")
     )
