@@ -1,12 +1,12 @@
 """Score documents with a stupid-backoff n-gram model counted on the corpus.
 
 Every n-gram that can matter to a score is counted, single words included, so
-the count tables grow with the corpus.  Documents are dealt into blocks.  A block counts
-its own n-grams and sends them, sorted by their 64-bit hash and packed, to the
-ranges of hashes they belong to.  A range adds up all blocks and tells each how
-often the others hold its n-grams.  There the scores are summed per document.
-A block sends an n-gram once however often it holds it, so a frequent word makes
-no hot key.
+the count tables grow with the corpus.  Documents are dealt into blocks, and the
+n-grams of a block become rows with their 64-bit hash and count.  Partitioned by
+hash, these rows are summed to the count table and joined with it, which tells
+each block how often others hold its n-grams.  With that the scores are summed
+per document.  A block has one row for an n-gram however often it holds it, so a
+frequent word makes no hot key, and an n-gram of one block alone needs no answer.
 
 Words and word pairs are counted first.  Other texts can hold a longer n-gram
 only if they hold each of its pairs, so a text sends just those.  This leaves
@@ -23,11 +23,8 @@ are unique.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +37,7 @@ from panelcast.session import ship_package
 ORDER = 5
 BACKOFF = 0.4
 BLOCK_BYTES = 24_000_000
-HELD = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("size", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+HELD = pa.schema([("block", pa.int64()), ("gram", pa.int64()), ("n", pa.int64())])
 
 
 def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
@@ -56,36 +53,26 @@ def ngrams(words: np.ndarray, length: int) -> np.ndarray:
     return grams.view(np.int64)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Compressed 64-bit numbers; bytes of equal weight stand together, as the high ones are mostly zero."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
+def gram_rows(block: int, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table([np.full(len(grams), block), grams, counts], HELD)
 
 
-def by_range(block: int, grams: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
-    """The sorted n-grams of a block, one row for each range of hashes that has any."""
-    edges = np.array([i * 2**64 // ranges - 2**63 for i in range(1, ranges)], np.int64)
-    cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
-    rows = [(n, block, end - start, packed(np.diff(grams[start:end], prepend=0)), packed(counts[start:end])) for n, (start, end) in enumerate(pairwise(cuts)) if start < end]
-    return pa.Table.from_pylist([dict(zip(HELD.names, row, strict=True)) for row in rows], HELD)
+def held_by_others(held: DataFrame, parts: int) -> DataFrame:
+    """``block, gram, n``: how often other blocks hold an n-gram of a block, where any does."""
+    dealt = held.repartition(parts, "gram")
+    # Reading the block on both sides of the join keeps them one shuffle.
+    totals = dealt.groupBy("gram").agg(F.sum("n").alias("total"), F.min("block").alias("first"), F.max("block").alias("last"))
+    shared = totals.where("first < last").select("gram", "total")
+    return dealt.join(shared, "gram").select("block", "gram", (F.col("total") - F.col("n")).alias("n"))
 
 
-def held_by_others(held: pa.Table) -> pa.Table:
-    """For each block of a range, how often the other blocks hold its n-grams, in their order."""
-    sizes = held.column("size").to_pylist()
-    grams, counts = (np.concatenate([unpacked(x.as_py(), n) if c == "counts" else np.cumsum(unpacked(x.as_py(), n)) for x, n in zip(held.column(c), sizes, strict=True)]) for c in ("grams", "counts"))
-    order = np.argsort(grams, kind="stable")
-    grams = grams[order]
-    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    sums = np.add.reduceat(counts[order], starts)
-    others = -counts
-    others[order] += np.repeat(sums, np.diff(np.append(starts, len(grams))))
-    parts = np.split(others, np.cumsum(sizes)[:-1])
-    return held.select(["block", "range", "size"]).append_column("elsewhere", pa.array(map(packed, parts), pa.binary()))
+def add_answers(grams: np.ndarray, counts: np.ndarray, answers: pa.Table) -> None:
+    """Add what other blocks hold to the counts of the sorted ``grams``; answers for other n-grams are passed over."""
+    asked, n = answers.column("gram").to_numpy(), answers.column("n").to_numpy()
+    at = np.searchsorted(grams, asked)
+    known = at < len(grams)
+    known[known] = grams[at[known]] == asked[known]
+    counts[at[known]] += n[known]
 
 
 def counts_elsewhere(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -123,7 +110,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     facts = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(F.regexp_count("text", F.lit(WORD))).alias("words")).first()
     total, blocks = facts.words or 0, 1 + (facts.bytes or 0) // BLOCK_BYTES
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges, held = max(blocks, 2 * parts), "range bigint, block bigint, size bigint, grams binary, counts binary"
+    held = "block bigint, gram bigint, n bigint"
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
     def short_counts(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,35 +124,28 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
                 found += [long_ngrams(w, n, pairs)[0] for n in range(3, min(order, len(w)) + 1)]
         return np.unique(np.concatenate(found), return_counts=True)
 
-    def add_answers(counts: np.ndarray, answers: pa.Table) -> None:
-        at = 0
-        for row in answers.sort_by("range").select(["elsewhere", "size"]).to_pylist():
-            counts[at : at + row["size"]] += unpacked(row["elsewhere"], row["size"])
-            at += row["size"]
-
     def count_short(table, starts):
         hashes, found = WordHashes(), []
         for start, end in zip(starts, [*starts[1:], table.num_rows], strict=True):
             words = [word_hashes(t.as_py(), hashes) for t in table.column("text")[start:end]]
-            found.append(by_range(table.column("block")[start].as_py(), *short_counts(words), ranges))
+            found.append(gram_rows(table.column("block")[start].as_py(), *short_counts(words)))
         return pa.concat_tables(found)
 
     def count_long(key, texts, answers):
         hashes = WordHashes()
         words = [word_hashes(text.as_py(), hashes) for text in texts.column("text")]
         grams, counts = short_counts(words)
-        add_answers(counts, answers)
-        return by_range(key[0].as_py(), *long_counts(words, grams, counts), ranges)
+        add_answers(grams, counts, answers)
+        return gram_rows(key[0].as_py(), *long_counts(words, grams, counts))
 
     def add_up(key, texts, answers):
         hashes = WordHashes()
         words = [word_hashes(text.as_py(), hashes) for text in texts.column("text")]
         grams, counts = short_counts(words)
-        is_long = answers.column("long")
-        add_answers(counts, answers.filter(pc.invert(is_long)))
+        add_answers(grams, counts, answers)
         if order > 2:
             more, n = long_counts(words, grams, counts)
-            add_answers(n, answers.filter(is_long))
+            add_answers(more, n, answers)
             grams, counts = np.concatenate([grams, more]), np.concatenate([counts, n])
             by_gram = np.argsort(grams)
             grams, counts = grams[by_gram], counts[by_gram]
@@ -173,16 +153,12 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
         scores = pa.array([log_score(w, total, grams, counts, order) if len(w) else None for w in words], pa.float64())
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": sizes, "log_score": scores})
 
-    def answered(held: DataFrame, long: bool) -> DataFrame:
-        others = held.repartition(parts, "range").groupBy("range").applyInArrow(held_by_others, "block bigint, range bigint, size bigint, elsewhere binary")
-        return others.withColumn("long", F.lit(long))
-
     ship_package()
     blocked = dealt.repartition(parts, "block").groupBy("block")
-    answers = answered(map_runs(dealt, ["block"], [], count_short, held), False)
+    answers = held_by_others(map_runs(dealt, ["block"], [], count_short, held), parts)
     if order > 2:
         asked = blocked.cogroup(answers.groupBy("block")).applyInArrow(count_long, held)
-        answers = answers.union(answered(asked, True))
+        answers = answers.union(held_by_others(asked, parts))
     scored = blocked.cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id bigint, n_words bigint, log_score double")
     return scored.withColumn("per_word", F.col("log_score") / F.col("n_words"))
 
