@@ -8,6 +8,8 @@ windows' validation days are later windows' training days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def series_windows(selected: DataFrame) -> DataFrame:
     )
 
 
-def backtest_split(prepared: DataFrame, windows: DataFrame) -> DataFrame:
-    """Prepared rows of each selected series, labelled train or validation per window.
+def backtest_split(prepared: DataFrame, windows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Prepared rows of each selected series, labelled train or validation per window; ``carried`` names more columns to keep.
 
     Equi-join on the series key with the window bounds as a post-join
     condition; a window whose end precedes its start yields only train rows.
@@ -78,6 +80,7 @@ def backtest_split(prepared: DataFrame, windows: DataFrame) -> DataFrame:
         "forecast_dt",
         *FEATURES,
         LABEL,
+        *carried,
     )
 
 
