@@ -9,6 +9,7 @@ from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.epoch import epoch_ms, epoch_ms_to_date
 from panelcast.functions.metrics import mape, mse
 from panelcast.operators import runs as R
+from panelcast.operators import interpolate
 from panelcast.operators.interpolate import interpolate_by_position
 from panelcast.operators.joins import left_join_null_safe
 from panelcast.operators.tasks import backtest_split
@@ -43,6 +44,18 @@ def test_interpolation_never_mixes_series(spark):
     assert out[(None, d("2024-01-01"))] is None
 
 
+def test_interpolation_of_many_rows_gets_more_tasks(spark, monkeypatch):
+    df = spark.createDataFrame([(k, i, None if i % 3 else float(i)) for k in range(20) for i in range(10)], "k int, dt int, v double")
+    fill = lambda: interpolate_by_position(df, ["k"], [F.col("dt")], ["v"], interpolate.series_parts(df))
+    usual = fill()
+    monkeypatch.setattr(interpolate, "TASK_ROWS", 10)
+    spread = fill()
+    assert interpolate.series_parts(df) == spread.rdd.getNumPartitions() == 20
+    assert sorted(spread.collect()) == sorted(usual.collect())
+    # Numbering the rows and looking back share one sort; looking ahead needs another.
+    assert spread._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Sort [") == 2
+
+
 def test_calendar_parts_use_iso_week_and_monday_zero(spark):
     df = spark.createDataFrame([(d("2024-12-29"),), (d("2024-12-30"),), (d("2021-01-03"),)], "dt date")
     got = {r.dt: (r.year, r.week, r.weekday) for r in df.select("dt", *calendar_columns("dt")).collect()}
