@@ -223,6 +223,18 @@ def test_backoff_scores_equal_plain_counting(docs, texts, order, block_bytes, mo
         assert (rows[doc].log_score or 0) == pytest.approx(expected)
 
 
+def test_counted_ngrams_travel_in_a_few_bytes(texts):
+    held = [t or "" for t in texts.values()]
+    words, sizes = lm_scoring.split_words(held)
+    assert sizes.tolist() == [len(t.encode().split()) for t in held]
+    assert len(np.unique(words)) == len({w for t in held for w in t.encode().split()})
+    draw = np.random.default_rng(5).integers(0, 2**63, 300_000, dtype=np.uint64)
+    grams, counts = lm_scoring.Texts(draw, np.array([100_000, 0, 200_000])).counts(3)
+    rows = lm_scoring.counted_rows(7, len(draw), 4, 12, grams, counts).to_pylist()
+    assert np.array_equal(np.concatenate([np.cumsum(lm_scoring.unpack(r["grams"], r["size"])) for r in rows]), grams)
+    assert sum(len(r["grams"]) + len(r["counts"]) for r in rows) < 5 * len(grams)
+
+
 def legal(roles: list[str]) -> bool:
     rest = roles[1:] if roles[0] == "system" else roles
     return len(rest) % 2 == 0 and rest == ["user", "assistant"] * (len(rest) // 2) and bool(rest)
