@@ -65,6 +65,7 @@ def pooled_forecasts(train: DataFrame, rows: DataFrame, features: Sequence[str]
         minInstancesPerNode=max(SMALLEST_LEAF, facts["n"] // MAX_LEAVES),
         minInfoGain=LEAST_GAIN * facts["variance"],
         maxMemoryInMB=TASK_MB,
+        cacheNodeIds=True,  # otherwise each pass walks every row down every tree again
         seed=0,
     )
     model = forest.fit(vectors.transform(laid_out(train.select(*features, steps))))
