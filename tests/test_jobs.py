@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.fingerprint import dataset_fingerprint
 from panelcast.plans import backtest, preparation, promotion
 from panelcast.schemas import PREPARED, RUN_HISTORY
+from panelcast.session import cut_lineage, keep_table
 from panelcast.sources import files
 from panelcast.streaming import orders as streaming_orders
 from tests.frames import spark_rows
@@ -205,6 +206,21 @@ def test_stored_models_predict_what_was_logged(spark, sf001):
     assert all(r.same and r.n_val > 0 and abs(r.mse - runs[r.run_id].mse) <= 1e-6 * max(1, r.mse) for r in store)
 
 
+def test_stored_models_lie_in_small_files(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(backtest, "MODELS_PER_FILE", 1)
+    out = scratch()
+    backtest.run_backtest(spark, sf0001, families=["linear"], out_dir=out)
+    sizes = [pq.read_metadata(f"{out}/models/{name}").num_rows for name in os.listdir(f"{out}/models") if name.endswith(".parquet")]
+    assert sum(sizes) > 1 and max(sizes) == 1
+
+
+def test_kept_table_is_sent_to_the_rows_of_a_large_one(spark):
+    large = cut_lineage(spark.range(1000))
+    joined = large.join(keep_table(spark.range(3)), "id", "left_semi")
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 3
+
+
 def test_resume_runs_only_pending_tasks(spark, sf0001):
     out = scratch()
     log = out + "/log"
