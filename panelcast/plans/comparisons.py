@@ -15,6 +15,7 @@ from panelcast.operators import catalog as cat
 from panelcast.operators import prepare as prep
 from panelcast.operators import runs as R
 from panelcast.operators import tasks as T
+from panelcast.operators.interpolate import series_parts
 from panelcast.plans.backtest import STIFF_TREND, backtest_frames
 from panelcast.plans.preparation import prepared_frame
 from panelcast.schemas import FEATURES, LABEL
@@ -82,15 +83,18 @@ def backtest_pooled_forest(spark: SparkSession, data_dir: str, out_dir: str | No
     return scores.join(own, WINDOW_KEY, "left").select(*WINDOW_KEY, F.coalesce("n_own", F.lit(0)).alias("n_own"), "n_pool", "n_val", "mse")
 
 
-def rescored(runs: DataFrame, models: DataFrame, prepared: DataFrame) -> DataFrame:
+def rescored(runs: DataFrame, models: DataFrame, prepared: DataFrame, parts: int | None = None) -> DataFrame:
     """Every run with the errors of its stored model on the recorded days of its test period.
 
     ``prepared`` has the column ``label_recorded``.  ``logged_winner`` tells whether
     the logged score wins its series and period, ``new_winner`` whether the new one does.
+    ``parts`` deals the days to that many tasks instead of the session's number.
     """
+    dealt = lambda rows, *key: rows if parts is None else rows.repartition(parts, *key)
     periods = runs.select("run_id", *SERIES, R.text_date("test_start_dt").alias("start"), R.text_date("test_end_dt").alias("end"))
-    days = prepared.where(T.usable() & F.col("label_recorded")).join(periods, SERIES).where(F.col("forecast_dt").between(F.col("start"), F.col("end")))
-    forecasts = fitted_forecasts(days, models, [LABEL]).where("yhat IS NOT NULL")
+    days = dealt(prepared.where(T.usable() & F.col("label_recorded")), *SERIES).join(periods, SERIES)
+    days = days.where(F.col("forecast_dt").between(F.col("start"), F.col("end")))
+    forecasts = fitted_forecasts(dealt(days, "run_id"), models, [LABEL]).where("yhat IS NOT NULL")
     y, yhat = F.col(LABEL), F.col("yhat")
     scores = forecasts.groupBy("run_id").agg(F.count("*").alias("n_val"), mse(y, yhat).alias("mse"), mape(y, yhat).alias("new_mape"))
     logged = R.window_winners(runs, None, by_experiment=True).select("run_id", F.lit(True).alias("won"))
@@ -114,7 +118,7 @@ def rescore_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     modelled = t.run_history.join(t.fitted_models.select("run_id"), "run_id", "left_semi").select(*SERIES).distinct()
     prepared = prep.prepare_frame(t.sellout_timeseries, t.sellout_derived, None, None, series=modelled, recorded=True)
-    return rescored(t.run_history, t.fitted_models, prepared)
+    return rescored(t.run_history, t.fitted_models, prepared, series_parts(t.sellout_timeseries))
 
 
 # ---------------------------------------------------------------- forecasts of days to come

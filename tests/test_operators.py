@@ -1,6 +1,7 @@
 """Operators on small hand-built rows, including odd ones, with hand-computed answers."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from panelcast.operators import runs as R
 from panelcast.operators import interpolate
 from panelcast.operators.interpolate import interpolate_by_position
 from panelcast.operators.joins import left_join_null_safe
+from panelcast.operators.prepare import prepare_frame
 from panelcast.operators.tasks import backtest_split
+from tests.frames import spark_rows
 
 
 def d(s):
@@ -200,3 +203,22 @@ def test_date_range_and_flattening(spark):
     clash = spark.createDataFrame([(1.0, 2.0)], "`metrics.mape` double, `params.mape` double")
     with pytest.raises(ValueError):
         flatten_run_columns(clash)
+
+
+def test_every_task_of_a_large_preparation_gets_its_share(spark, monkeypatch):
+    days = [(f"{i % 4}", "s", "c", d("2024-01-01") + dt.timedelta(days=i), i) for i in range(200)]
+    key = "sku string, store_id string, customer_id string, forecast_dt date"
+    promotions = spark.createDataFrame([(*day[:4], 1, 1, 0.5) for day in days], f"{key}, promotion_target_day int, promotion_day_type int, discount_rate double")
+    sold = [(*day[:4], float(day[4]) if day[4] % 3 else None) for day in days]
+    sales = spark.createDataFrame(sold, f"{key}, sellout double").withColumn("sellout_raw", F.col("sellout"))
+    prepared = lambda: prepare_frame(promotions, sales, ["c"], ["s"])
+    expected = spark_rows(prepared())
+    monkeypatch.setattr(interpolate, "TASK_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spread = prepared()
+        parts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", spread._jdf.queryExecution().executedPlan().toString())
+        assert set(parts) == {"20"}
+        assert spark_rows(spread) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
