@@ -11,6 +11,7 @@ from panelcast.models import grouped, linear, mean, plugins
 from panelcast.models.forest import Forest, fit_forest
 from panelcast.models.store import predict_from_store
 from panelcast.models.trend import fit_trend_seasonal
+from panelcast.plans.backtest import fit_family
 from panelcast.schemas import FEATURES
 
 KEY = ["customer_id", "store_id", "sku", "window_start", "window_end", "model_type"]
@@ -115,6 +116,20 @@ def test_grouped_failures_are_isolated(spark):
     assert preds.where(F.col("sku") == "good").count() == 7
 
 
+def test_backtests_fit_no_models_that_nothing_can_score(spark):
+    step = lambda i, x: 10 + (x[8] >= 5) * 40
+    rows = task_frame(spark, "scored", 40, 7, step, model="random_forest").unionByName(task_frame(spark, "ended", 40, 0, step, model="random_forest"))
+    _, models = fit_family(rows, "forest", n_trees=5)
+    found = {r.sku: r for r in models.collect()}
+    assert found["scored"].status == "FINISHED" and found["scored"].nodes
+    assert found["ended"].status == "FAILED" and found["ended"].nodes is None
+    assert "no usable validation rows" in found["ended"].error
+    # Each node has what a leaf has or what an inner node has, and nothing else.
+    for node in found["scored"].nodes:
+        inner = [node.feature, node.threshold, node.left, node.right]
+        assert (None not in inner and node.value is None) or (inner == [None] * 4 and node.value is not None)
+
+
 def test_unregistered_plugin_fails_only_its_task(spark):
     rows = task_frame(spark, "p", 30, 5, lambda i, x: i, model="no_such_model").unionByName(
         task_frame(spark, "q", 30, 5, lambda i, x: i, model="customed_linear_regression")
